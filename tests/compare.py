@@ -38,17 +38,27 @@ def _norm(v, digits):
     return (4, v)
 
 
-def rows_of_spark(df, digits):
-    return sorted(tuple(_norm(x, digits) for x in r) for r in df.collect())
+def _key(row):
+    # Sort on exact values first and on coarsely rounded floats last.
+    exact = tuple(_norm(x, 0) if not isinstance(x, float) else (1, 0) for x in row)
+    return exact + tuple(_norm(x, 5) for x in row)
 
 
-def rows_of_duck(con, sql, digits):
-    return sorted(tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall())
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, (list, tuple)) or hasattr(a, "tolist"):
+        a = list(a.tolist() if hasattr(a, "tolist") else a)
+        b = list(b.tolist() if hasattr(b, "tolist") else b)
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return _norm(a, 9) == _norm(b, 9)
 
 
-def assert_same(df, con, sql, digits=9):
-    got = rows_of_spark(df, digits)
-    want = rows_of_duck(con, sql, digits)
+def assert_same(df, con, sql, rel=1e-9):
+    got = sorted((tuple(r) for r in df.collect()), key=_key)
+    want = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if len(g) != len(w) or not all(_close(x, y, rel) for x, y in zip(g, w))]
     assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
