@@ -204,3 +204,35 @@ def category_term_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_terms_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.approx_distinct_terms_per_category(doc_terms(spark, data_dir), assignments(spark, data_dir))
+
+
+def topic_jaccard_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole corpus job into a new report folder and return the written lines."""
+    from driftwood.plans import jobs
+    from driftwood.storage import new_work_dir
+
+    out = new_work_dir(spark, "jaccard-report")
+    jobs.topic_jaccard_report_job(
+        spark,
+        _lines(spark, data_dir, "topic_lines"),
+        _lines(spark, data_dir, "vector_lines"),
+        _lines(spark, data_dir, "stem_lines"),
+        f"{out}/report",
+        f"{out}/rejects",
+    )
+    return jobs.read_report_lines(spark, f"{out}/report")
+
+
+def read_jaccard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the Jaccard report, then read the folder back into (category, stem, jaccard)."""
+    return corpus.parse_jaccard_report(topic_jaccard_report_job(spark, data_dir))
+
+
+def incremental_term_doc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the vector files one at a time into a new counts table; return its final state."""
+    from driftwood.plans import jobs
+    from driftwood.storage import new_work_dir
+
+    return jobs.incremental_term_doc_counts(
+        spark, _lines(spark, data_dir, "vector_lines"), new_work_dir(spark, "term-doc-counts")
+    )

@@ -221,3 +221,7 @@ FROM weights JOIN cats USING (doc_id) JOIN n USING (category)
 GROUP BY category, term_id
 HAVING sum(weight) / any_value(n.n_docs) > 0
 """
+
+READ_JACCARD_REPORT_SQL = TERM_CATEGORY_JACCARD_SQL
+
+INCREMENTAL_TERM_DOC_COUNTS_SQL = TERM_DOC_COUNTS_SQL
