@@ -18,7 +18,7 @@ from driftwood.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name).select("file_name", "line_no", "line")
+    return read_table(spark, data_dir, name, ["file_name", "line_no", "line"], parallel=name == "vector_lines")
 
 
 def assignments(spark: SparkSession, data_dir: str) -> DataFrame:

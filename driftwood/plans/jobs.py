@@ -112,10 +112,13 @@ def position_log_clean_load(spark: SparkSession, ais: DataFrame, out_dir: str) -
     Returns the typed table and quarantine paths.  Both outputs are replaced,
     so a rerun gives the same tables.
     """
-    validated = validate_positions(ais)
+    validated = validate_positions(ais).persist()
     reports, quarantine = f"{out_dir}/reports", f"{out_dir}/quarantine"
-    typed_rows(validated).write.mode("overwrite").partitionBy("event_date").parquet(reports)
-    rejected_rows(validated).write.mode("overwrite").parquet(quarantine)
+    try:
+        typed_rows(validated).write.mode("overwrite").partitionBy("event_date").parquet(reports)
+        rejected_rows(validated).write.mode("overwrite").parquet(quarantine)
+    finally:
+        validated.unpersist()
     return reports, quarantine
 
 

@@ -14,11 +14,11 @@ from driftwood.storage import new_work_dir
 
 
 def position_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "position_reports").select(*POSITION_COLUMNS)
+    return read_table(spark, data_dir, "position_reports", list(POSITION_COLUMNS))
 
 
 def status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "nav_status_codes").select("code", "label", "reserved")
+    return read_table(spark, data_dir, "nav_status_codes", ["code", "label", "reserved"])
 
 
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:
