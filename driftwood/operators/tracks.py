@@ -306,3 +306,16 @@ def vessel_port_calls(
     )
     dur = F.unix_seconds("departure") - F.unix_seconds("arrival")
     return stays.filter(dur >= min_stay_seconds)
+
+
+def encounter_cells(validated: DataFrame, decimals: int = 2) -> DataFrame:
+    """Distinct ``(mmsi, cell)`` of kept rows; a cell is the position rounded and the hour.
+
+    Longitude and latitude are rounded from their decimal text (half away
+    from zero), not from a binary double, so ``23.505`` goes to ``23.51``.
+    """
+    kept = validated.filter(F.col("reason").isNull())
+    lon = F.round(F.col("longitude").cast("decimal(38,30)"), decimals)
+    lat = F.round(F.col("latitude").cast("decimal(38,30)"), decimals)
+    cell = F.concat_ws("|", lon.cast("string"), lat.cast("string"), F.unix_seconds(hour_start("t_event_time")).cast("string"))
+    return kept.select(F.col("mmsi").cast("bigint").alias("mmsi"), cell.alias("cell")).distinct()

@@ -236,3 +236,48 @@ def incremental_term_doc_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.incremental_term_doc_counts(
         spark, _lines(spark, data_dir, "vector_lines"), new_work_dir(spark, "term-doc-counts")
     )
+
+
+def category_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of categories in the graph weighted by shared documents."""
+    from driftwood.operators.graph import pagerank
+
+    overlap = corpus.category_pair_overlap(assignments(spark, data_dir))
+    edges = overlap.select(
+        F.col("category_a").alias("src"), F.col("category_b").alias("dst"), F.col("n_shared").cast("double").alias("weight")
+    )
+    edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+    nodes = assignments(spark, data_dir).select(F.col("category").alias("node"))
+    return pagerank(nodes, edges).select(F.col("node").alias("category"), "rank")
+
+
+def similar_document_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of documents whose term sets have Jaccard similarity of at least 0.95."""
+    from driftwood.operators.similarity import similar_sets
+
+    return similar_sets(doc_terms(spark, data_dir), threshold=0.95, min_terms=5)
+
+
+def doc_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, term_id, weight)``: one weight per document and term (the largest written)."""
+    vec = parse_term_vectors(_lines(spark, data_dir, "vector_lines"), with_weight=True)
+    return vec.groupBy("doc_id", "term_id").agg(F.max("weight").alias("weight"))
+
+
+def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes category predictions for held-out documents (integer id divisible by 5)."""
+    from driftwood.operators.learn import predict_categories, train_category_model
+
+    weights = doc_term_weights(spark, data_dir).withColumn("weight", F.lit(1.0))
+    held = F.coalesce(F.col("doc_id").try_cast("bigint") % 5 == 0, F.lit(False))
+    cats = assignments(spark, data_dir).select("doc_id", "category").distinct()
+    train_w = weights.filter(~held)
+    model = train_category_model(train_w, cats.join(train_w.select("doc_id").distinct(), "doc_id").filter(~held))
+    return predict_categories(model, weights.filter(held))
+
+
+def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spherical k-means clusters (k = 12) of the documents' tf-idf vectors."""
+    from driftwood.operators.learn import spherical_kmeans
+
+    return spherical_kmeans(doc_term_weights(spark, data_dir), k=12, rounds=6)

@@ -177,3 +177,34 @@ def vessel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vessel_port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.vessel_port_calls(reports(spark, data_dir))
+
+
+def vessel_encounter_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vessels linked through shared (0.01-degree cell, hour) slots, grouped into components."""
+    from driftwood.operators.graph import bipartite_components
+
+    edges = tracks.encounter_cells(positions.validate_positions(position_log(spark, data_dir)))
+    comp = bipartite_components(edges, "mmsi", "cell")
+    sizes = comp.groupBy("component_id").agg(F.count("*").alias("component_size"))
+    return comp.join(sizes, "component_id").filter(F.col("component_size") >= 2).select(
+        "mmsi", "component_id", "component_size"
+    )
+
+
+def frequent_vessels_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vessels sending at least 1% of the reports, from a one-pass bounded-memory summary."""
+    from driftwood.operators.sketches import heavy_hitters
+
+    return heavy_hitters(position_log(spark, data_dir), "mmsi", min_share=0.01, capacity=1000)
+
+
+def vessel_status_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy per true status of a random forest on speed, course and heading."""
+    from driftwood.operators.learn import status_classifier
+
+    rows = reports(spark, data_dir).filter(F.col("status").isNotNull() & F.col("sog").isNotNull())
+    held = F.col("mmsi") % 5 == 0
+    scored = status_classifier(rows.filter(~held), rows.filter(held))
+    return scored.groupBy("status").agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("predicted") == F.col("status")).alias("n_correct")
+    )
