@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.functions.values import guarded_ratio, short_double_text
@@ -162,8 +162,7 @@ def top_stems_per_category(scores_distinct: DataFrame, n: int = 10) -> DataFrame
 def top_jaccard_pairs(scores: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` highest scores (jaccard desc, category, stem), ranked 1..n."""
     top = scores.orderBy(F.col("jaccard").desc(), "category", "stem").limit(n)
-    from pyspark.sql import Window
-
+    # A window over the n kept rows only.
     w = Window.orderBy(F.col("jaccard").desc(), "category", "stem")
     return top.select(F.row_number().over(w).alias("rank"), "category", "stem", "jaccard")
 

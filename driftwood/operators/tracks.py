@@ -225,32 +225,26 @@ def vessel_sessions(reports: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     """``(mmsi, session_start, session_end, n_reports)``; a gap above ``gap_seconds`` splits.
 
     Sessions come from distinct report times: a time opens a session when the
-    previous time is more than ``gap_seconds`` earlier.  Each report then
-    belongs to the latest session start not after it, found with a range
-    condition on the per-vessel start list.
+    previous time is more than ``gap_seconds`` earlier (or there is none).
+    Each time then belongs to the latest opening time not after it, a running
+    maximum computed on (vessel, day) slices whose borders are stitched
+    through a one-row-per-day summary.
     """
     counts = reports.groupBy("mmsi", "event_time").agg(F.count("*").alias("_n"))
-    prev = with_previous(counts.select("mmsi", "event_time"), "mmsi", "event_time", [])
+    prev = with_previous(counts, "mmsi", "event_time", [])
     gap = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
-    flagged = prev.withColumn("_start", F.col("prev_event_time").isNull() | (gap > gap_seconds * 1_000_000))
-    starts = flagged.filter("_start").select("mmsi", F.col("event_time").alias("session_start"))
-    # Session of each time: nearest start at or before it.  A running max over
-    # the time-ordered sequence, computed on (vessel, day) slices and stitched.
-    x = flagged.join(counts, ["mmsi", "event_time"]).withColumn(
-        "_s", F.when(F.col("_start"), F.col("event_time"))
+    opens = F.col("prev_event_time").isNull() | (gap > gap_seconds * 1_000_000)
+    x = prev.withColumn("_s", F.when(opens, F.col("event_time"))).withColumn(
+        "_d", F.floor(F.unix_seconds("event_time") / 86400)
     )
-    x = x.withColumn("_d", F.floor(F.unix_seconds("event_time") / 86400))
     w_in = Window.partitionBy("mmsi", "_d").orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)
     x = x.withColumn("_local", F.max("_s").over(w_in))
     day_last = x.groupBy("mmsi", "_d").agg(F.max("_s").alias("_m"))
     w_days = Window.partitionBy("mmsi").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
     day_carry = day_last.withColumn("_carry", F.max("_m").over(w_days)).select("mmsi", "_d", "_carry")
     x = x.join(day_carry, ["mmsi", "_d"]).withColumn("session_start", F.coalesce("_local", "_carry"))
-    sessions = x.groupBy("mmsi", "session_start").agg(
-        F.max("event_time").alias("session_end"), F.sum("_n").alias("n_reports")
-    )
-    return sessions.join(starts, ["mmsi", "session_start"], "left_semi").select(
-        "mmsi", "session_start", "session_end", F.col("n_reports").cast("bigint").alias("n_reports")
+    return x.groupBy("mmsi", "session_start").agg(
+        F.max("event_time").alias("session_end"), F.sum("_n").cast("bigint").alias("n_reports")
     )
 
 

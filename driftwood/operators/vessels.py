@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.functions.values import abs_difference, cast_float, position_key, to_day
@@ -197,9 +197,10 @@ def status_vessel_counts(ais: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def station_status_counts(ais: DataFrame, codes: DataFrame) -> DataFrame:
-    """``(station, status, label, n_reports, share)``: each station's status mix."""
-    from pyspark.sql import Window
+    """``(station, status, label, n_reports, share)``: each station's status mix.
 
+    The share's window runs over the aggregated rows, one per status of a station.
+    """
     counts = ais.filter(_not_null("station", "status")).groupBy("station", "status").agg(
         F.count("*").alias("n_reports")
     )
