@@ -1,9 +1,11 @@
 """Jobs that read inputs and write tables or report folders.
 
-They are written to be rerun safely: report folders are created new (and a
-rerun into an existing one fails untouched), answer folders are replaced
-whole, per-day upserts rewrite only the day's partition from a checkpointed
-merge, and incremental loads record which inputs they have taken.
+They are written to be rerun safely: report and load folders are created new
+(a rerun into an existing one fails and leaves it untouched), the vessel
+answer folders are replaced whole as their users expect, per-day upserts
+rewrite only the day's partition of the table they maintain from a
+checkpointed merge, and incremental loads add version folders that record
+which inputs they have taken.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from driftwood.operators import corpus, vessels
 from driftwood.operators.positions import rejected_rows, typed_rows, validate_positions
-from driftwood.operators.tracks import latest_order_key, merge_latest_positions, vessel_latest_position
+from driftwood.operators.tracks import merge_latest_positions, vessel_latest_position
 from driftwood.sources.corpus_lines import (
     BLANK,
     VALID,
@@ -28,7 +30,7 @@ from driftwood.sources.corpus_lines import (
 )
 from driftwood.sources.files import write_csv_overwrite, write_text_report
 from driftwood.sources.position_log import read_position_csv
-from driftwood.storage import checkpoint_root
+from driftwood.storage import checkpoint_root, complete_batches, read_latest_batch, write_batch
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -65,7 +67,7 @@ def topic_jaccard_report_job(
         .unionByName(_line_rejects("vector_lines", classify_vector_lines(vector_lines)))
         .unionByName(_line_rejects("stem_lines", classify_topic_lines(stem_lines)))
     )
-    rejects.write.mode("overwrite").parquet(rejects_dir)
+    rejects.write.mode("errorifexists").parquet(rejects_dir)
     scores = corpus.term_category_jaccard(
         parse_term_vectors(vector_lines), parse_topic_assignments(topic_lines), parse_stem_dictionary(stem_lines)
     )
@@ -109,14 +111,15 @@ def vessel_questions_job(
 def position_log_clean_load(spark: SparkSession, ais: DataFrame, out_dir: str) -> tuple[str, str]:
     """Validate the log, write typed rows by ``event_date`` and rejects with reasons.
 
-    Returns the typed table and quarantine paths.  Both outputs are replaced,
-    so a rerun gives the same tables.
+    Returns the typed table and quarantine paths, both new folders under
+    ``out_dir``; the job refuses to write where a table already exists.
+    The validated rows are cached so the log is read and checked once.
     """
     validated = validate_positions(ais).persist()
     reports, quarantine = f"{out_dir}/reports", f"{out_dir}/quarantine"
     try:
-        typed_rows(validated).write.mode("overwrite").partitionBy("event_date").parquet(reports)
-        rejected_rows(validated).write.mode("overwrite").parquet(quarantine)
+        typed_rows(validated).write.mode("errorifexists").partitionBy("event_date").parquet(reports)
+        rejected_rows(validated).write.mode("errorifexists").parquet(quarantine)
     finally:
         validated.unpersist()
     return reports, quarantine
@@ -162,13 +165,29 @@ def upsert_report_batch(spark: SparkSession, table_path: str, batch: DataFrame)
     )
 
 
-def upsert_latest_positions(spark: SparkSession, table_path: str, reports: DataFrame) -> None:
-    """Upsert each vessel's latest report (with its report count) into a table keyed by mmsi."""
-    checkpoint_root(spark)
+LATEST_SCHEMA = (
+    "mmsi bigint, event_time timestamp, station string, longitude double, latitude double, "
+    "sog double, cog double, heading int, status int, n_reports bigint"
+)
+
+
+def upsert_latest_positions(spark: SparkSession, table_dir: str, reports: DataFrame) -> None:
+    """Upsert each vessel's latest report (with its report count) into a table keyed by mmsi.
+
+    Each upsert writes the merged table as a new version folder under
+    ``table_dir``; earlier versions stay as they are, and readers take the
+    newest complete one (:func:`read_latest_positions`).
+    """
+    versions = complete_batches(spark, table_dir)
     incoming = vessel_latest_position(reports)
-    if _path_exists(spark, table_path):
-        incoming = merge_latest_positions(spark.read.parquet(table_path), incoming)
-    incoming.checkpoint(eager=True).write.mode("overwrite").parquet(table_path)
+    if versions:
+        incoming = merge_latest_positions(read_latest_batch(spark, table_dir, LATEST_SCHEMA), incoming)
+    write_batch(incoming, table_dir, (versions[-1] + 1) if versions else 0)
+
+
+def read_latest_positions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest version of a latest-position table."""
+    return read_latest_batch(spark, table_dir, LATEST_SCHEMA)
 
 
 def incremental_term_doc_counts(
@@ -227,8 +246,8 @@ def _latest_version(spark: SparkSession, table_dir: str) -> tuple[int | None, se
 
 __all__ = [
     "incremental_term_doc_counts",
-    "latest_order_key",
     "position_log_clean_load",
+    "read_latest_positions",
     "read_report_lines",
     "topic_jaccard_report_job",
     "upsert_latest_positions",

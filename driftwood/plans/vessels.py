@@ -133,7 +133,7 @@ def vessel_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every vessel's latest report into a new table and return it."""
     table = new_work_dir(spark, "latest-position")
     jobs.upsert_latest_positions(spark, table, reports(spark, data_dir))
-    return spark.read.parquet(table)
+    return jobs.read_latest_positions(spark, table)
 
 
 def vessel_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +31,39 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write ``df`` as folder ``root/batch_id=N``; a replay of N replaces only its own folder."""
+    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+
+def complete_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the ``batch_id=N`` folders under ``root`` whose write completed, ascending."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def read_all_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Union of every completed batch folder (an empty frame of ``schema`` if none)."""
+    batches = complete_batches(spark, root)
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{root}/batch_id={b}" for b in batches])
+
+
+def read_latest_batch(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The newest completed batch folder (an empty frame of ``schema`` if none)."""
+    batches = complete_batches(spark, root)
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/batch_id={batches[-1]}")
