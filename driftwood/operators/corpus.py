@@ -24,12 +24,22 @@ from driftwood.functions.values import guarded_ratio, short_double_text
 from driftwood.operators.common import top_n_per_group
 
 
+# The explicit NOT NULL filters equal the ones a join on doc_id infers, so the
+# joined and the marginal branch share one exchange and the input is read once.
 def _doc_term_multiplicity(doc_terms: DataFrame) -> DataFrame:
-    return doc_terms.groupBy("doc_id", "term_id").agg(F.count("*").alias("_nt"))
+    return (
+        doc_terms.filter(F.col("doc_id").isNotNull() & F.col("term_id").isNotNull())
+        .groupBy("doc_id", "term_id")
+        .agg(F.count("*").alias("_nt"))
+    )
 
 
 def _doc_category_multiplicity(assignments: DataFrame) -> DataFrame:
-    return assignments.groupBy("doc_id", "category").agg(F.count("*").alias("_nc"))
+    return (
+        assignments.filter(F.col("doc_id").isNotNull() & F.col("category").isNotNull())
+        .groupBy("doc_id", "category")
+        .agg(F.count("*").alias("_nc"))
+    )
 
 
 def category_doc_counts(assignments: DataFrame) -> DataFrame:
