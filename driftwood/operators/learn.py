@@ -1,9 +1,9 @@
 """Models trained and applied as distributed Spark jobs.
 
 * :func:`train_category_model` / :func:`predict_categories`: multinomial naive
-  Bayes over term presence, fitted with two aggregations (term count per
-  category, total per category) and applied with one join on term; only
-  categories sharing a term with a document are scored.
+  Bayes over per-term feature values, fitted with two aggregations (value per
+  term and category, total per category) and applied with one join on term;
+  only categories sharing a term with a document are scored.
 * :func:`status_classifier`: a Spark ML random forest on speed, course and heading.
 * :func:`spherical_kmeans`: k-means on unit-length sparse term vectors with
   cosine similarity, each round one join on term plus aggregations.
@@ -21,7 +21,8 @@ def train_category_model(doc_term_weights: DataFrame, doc_categories: DataFrame,
     """Fit multinomial naive Bayes: ``{"terms": (term_id, category, gain), "categories": (category, base, norm)}``.
 
     ``doc_term_weights`` holds ``(doc_id, term_id, weight)`` of training
-    documents (term presence, 1.0, works best on tf-idf corpora), and
+    documents (on tf-idf corpora, presence plus weight works far better than
+    the raw weight), and
     ``doc_categories`` their distinct ``(doc_id, category)`` labels; a
     document with several categories counts for each.  A score is
     ``base + total_weight * norm + sum over shared terms of weight * gain``:

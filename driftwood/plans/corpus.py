@@ -265,10 +265,14 @@ def doc_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Naive Bayes category predictions for held-out documents (integer id divisible by 5)."""
+    """Naive Bayes category predictions for held-out documents (integer id divisible by 5).
+
+    A term's feature value is one for its presence plus its tf-idf weight, so
+    rare terms count through presence and the weights still rank terms.
+    """
     from driftwood.operators.learn import predict_categories, train_category_model
 
-    weights = doc_term_weights(spark, data_dir).withColumn("weight", F.lit(1.0))
+    weights = doc_term_weights(spark, data_dir).withColumn("weight", F.lit(1.0) + F.col("weight"))
     held = F.coalesce(F.col("doc_id").try_cast("bigint") % 5 == 0, F.lit(False))
     cats = assignments(spark, data_dir).select("doc_id", "category").distinct()
     train_w = weights.filter(~held)
