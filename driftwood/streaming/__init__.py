@@ -8,6 +8,7 @@ Sinks are crash-safe without a transactional table format:
 * per-batch sinks write micro-batch ``N`` into ``<sink>/batch_id=N`` with
   overwrite, so a replayed batch replaces exactly its own output;
 * results that are sums over batches are read back by adding the per-batch
-  partial counts; results held in streaming state are read back from the
-  newest complete batch folder.
+  partial counts (a long-running deployment would periodically fold old
+  partials into one); results held in streaming state are read back from
+  the newest complete batch folder.
 """
