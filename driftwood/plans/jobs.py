@@ -113,12 +113,16 @@ def position_log_clean_load(spark: SparkSession, ais: DataFrame, out_dir: str) -
 
     Returns the typed table and quarantine paths, both new folders under
     ``out_dir``; the job refuses to write where a table already exists.
-    The validated rows are cached so the log is read and checked once.
+    The validated rows are cached so the log is read and checked once.  Typed
+    rows are range-partitioned on (event_date, mmsi, event_time) before the
+    write, so each task writes a contiguous slice of one or two days instead
+    of one small file per day.
     """
     validated = validate_positions(ais).persist()
     reports, quarantine = f"{out_dir}/reports", f"{out_dir}/quarantine"
     try:
-        typed_rows(validated).write.mode("errorifexists").partitionBy("event_date").parquet(reports)
+        typed = typed_rows(validated).repartitionByRange("event_date", "mmsi", "event_time")
+        typed.write.mode("errorifexists").partitionBy("event_date").parquet(reports)
         rejected_rows(validated).write.mode("errorifexists").parquet(quarantine)
     finally:
         validated.unpersist()
@@ -140,20 +144,27 @@ def _merge_by_key(rows: DataFrame) -> DataFrame:
 MERGED_COLUMNS = ("mmsi", "event_time", "station", "event_date", "longitude", "latitude", "sog", "cog", "heading", "status")
 
 
-def upsert_report_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
+def upsert_report_batch(
+    spark: SparkSession, table_path: str, batch: DataFrame, dates: Sequence | None = None
+) -> None:
     """Upsert typed reports into a table keyed by (mmsi, event_time, station).
 
     A key's ``event_date`` follows from its time, so only the batch's date
     partitions are read, merged (smallest row wins, NULLs last) and rewritten;
     the merge is checkpointed first so the rewrite never reads what it replaces.
-    Loading a batch again, or batches in another order, gives the same table.
+    Naming the batch's ``dates`` lets the read be pruned to those partitions
+    while planning.  Loading a batch again, or batches in another order, gives
+    the same table.
     """
     checkpoint_root(spark)
     batch = batch.select(*MERGED_COLUMNS)
     if _path_exists(spark, table_path):
-        dates = batch.select("event_date").distinct()
-        current = spark.read.parquet(table_path).join(dates, "event_date", "left_semi").select(*MERGED_COLUMNS)
-        rows = current.unionByName(batch)
+        table = spark.read.parquet(table_path)
+        if dates is not None:
+            current = table.filter(F.col("event_date").isin(list(dates)))
+        else:
+            current = table.join(batch.select("event_date").distinct(), "event_date", "left_semi")
+        rows = current.select(*MERGED_COLUMNS).unionByName(batch)
     else:
         rows = batch
     merged = _merge_by_key(rows).select(*MERGED_COLUMNS).checkpoint(eager=True)

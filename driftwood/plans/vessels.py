@@ -125,7 +125,8 @@ def position_log_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = spark.read.parquet(table)
     days = [r[0] for r in loaded.select("event_date").distinct().orderBy("event_date").collect()]
     for day in days:
-        jobs.upsert_report_batch(spark, f"{out}/merged", loaded.filter(F.col("event_date") == F.lit(day)))
+        batch = loaded.filter(F.col("event_date") == F.lit(day))
+        jobs.upsert_report_batch(spark, f"{out}/merged", batch, dates=[day])
     return spark.read.parquet(f"{out}/merged").select(*jobs.MERGED_COLUMNS)
 
 
