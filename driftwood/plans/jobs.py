@@ -158,16 +158,20 @@ def upsert_report_batch(
     """
     checkpoint_root(spark)
     batch = batch.select(*MERGED_COLUMNS)
-    if _path_exists(spark, table_path):
+    fresh = dates is not None and not any(
+        _path_exists(spark, f"{table_path}/event_date={d}") for d in dates
+    )
+    if fresh or not _path_exists(spark, table_path):
+        # Nothing stored for these days yet: the batch only merges with itself.
+        merged = _merge_by_key(batch).select(*MERGED_COLUMNS)
+    else:
         table = spark.read.parquet(table_path)
         if dates is not None:
             current = table.filter(F.col("event_date").isin(list(dates)))
         else:
             current = table.join(batch.select("event_date").distinct(), "event_date", "left_semi")
         rows = current.select(*MERGED_COLUMNS).unionByName(batch)
-    else:
-        rows = batch
-    merged = _merge_by_key(rows).select(*MERGED_COLUMNS).checkpoint(eager=True)
+        merged = _merge_by_key(rows).select(*MERGED_COLUMNS).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
