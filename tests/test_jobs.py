@@ -86,3 +86,37 @@ def test_latest_positions_upsert_adds_counts(spark, small, scratch):
     from driftwood.operators.tracks import vessel_latest_position
 
     assert _sorted(jobs.read_latest_positions(spark, table)) == _sorted(vessel_latest_position(rows))
+
+
+def test_corpus_job_from_text_files(spark, data_root, scratch):
+    """Write the line tables out as text files (vectors over several .dat files),
+    read them back with numbered lines and run the job from files."""
+    from driftwood.sources.files import read_text_lines
+
+    d = os.path.join(data_root, "odd")
+    paths = {}
+    for name in ("topic_lines", "vector_lines", "stem_lines"):
+        table = _lines(spark, d, name)
+        for (fname,) in table.select("file_name").distinct().collect():
+            target = os.path.join(scratch, name, fname)
+            os.makedirs(os.path.dirname(target), exist_ok=True)
+            rows = table.filter(F.col("file_name") == fname).orderBy("line_no").select("line").collect()
+            with open(target, "w", encoding="utf-8", newline="\n") as fh:
+                for r in rows:
+                    fh.write(r.line + "\n")
+        paths[name] = os.path.join(scratch, name, "*")
+    back = read_text_lines(spark, paths["vector_lines"])
+    assert _sorted(back) == _sorted(_lines(spark, d, "vector_lines"))
+    report = os.path.join(scratch, "report")
+    jobs.topic_jaccard_report_job(
+        spark,
+        read_text_lines(spark, paths["topic_lines"]),
+        back,
+        read_text_lines(spark, paths["stem_lines"]),
+        report,
+        os.path.join(scratch, "rejects"),
+    )
+    want = corpus.jaccard_report_lines(corpus_plans.term_category_jaccard(spark, d))
+    assert _sorted(jobs.read_report_lines(spark, report)) == _sorted(want)
+    rejects = spark.read.parquet(os.path.join(scratch, "rejects"))
+    assert _sorted(rejects) == _sorted(corpus_plans.corpus_line_rejects(spark, d))
