@@ -69,32 +69,35 @@ def with_previous(
     payload: Sequence[str],
     bucket_seconds: int = 3600,
     prefix: str = "prev_",
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Adds ``prefix + c`` for ``time_col`` and each ``payload`` column: the values of
-    the previous row of the same ``key`` in ``time_col`` order (NULL for the first).
-
-    ``(key, time_col)`` must be unique.  Work is split by (key, time bucket);
-    the first row of each bucket gets its predecessor from the last row of the
-    nearest earlier non-empty bucket, found on a one-row-per-bucket summary.
+    the previous row of the same ``key`` in ``order`` (default: ``time_col``),
+    NULL for the first.
+
+    ``order`` must start with ``time_col`` and be unique within a key.  Work is split by (key, time bucket):
+    a window inside each bucket gives every row but the bucket's first its
+    predecessor, and the first row takes the last row of the nearest earlier
+    non-empty bucket from a one-row-per-bucket summary (built with partial
+    aggregation) that is joined back on (key, bucket).
     """
     cols = [time_col, *payload]
+    order = list(order or [time_col])
     b = F.floor(F.unix_seconds(F.col(time_col)) / bucket_seconds)
     x = df.withColumn("_bucket", b)
-    w_in = Window.partitionBy(key, "_bucket").orderBy(time_col)
+    w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
     x = x.withColumn("_pos", F.row_number().over(w_in))
     for c in cols:
         x = x.withColumn(prefix + c, F.lag(c).over(w_in))
 
-    last = x.groupBy(key, "_bucket").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(time_col)).alias("_last")
+    last = df.withColumn("_bucket", b).groupBy(key, "_bucket").agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order])).alias("_last")
     )
     w_b = Window.partitionBy(key).orderBy("_bucket")
     carry = last.withColumn("_carry", F.lag("_last").over(w_b)).select(key, "_bucket", "_carry")
 
-    firsts = x.filter(F.col("_pos") == 1).drop(*[prefix + c for c in cols])
-    firsts = firsts.join(carry, [key, "_bucket"], "left")
+    out = x.join(carry, [key, "_bucket"], "left")
+    first = F.col("_pos") == 1
     for c in cols:
-        firsts = firsts.withColumn(prefix + c, F.col("_carry." + c))
-    firsts = firsts.drop("_carry")
-    rest = x.filter(F.col("_pos") > 1)
-    return rest.unionByName(firsts).drop("_bucket", "_pos")
+        out = out.withColumn(prefix + c, F.when(first, F.col("_carry." + c)).otherwise(F.col(prefix + c)))
+    return out.drop("_bucket", "_pos", "_carry")

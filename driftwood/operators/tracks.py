@@ -194,21 +194,7 @@ def vessel_status_transitions(reports: DataFrame, codes: DataFrame) -> DataFrame
     status between consecutive reports is a transition; repeats are no change.
     """
     pts = reports.filter(F.col("status").isNotNull()).select("mmsi", "event_time", "station", "status").distinct()
-    # A unique order key per vessel: time first, then station and status.
-    keyed = pts.withColumn("_ord", F.struct("event_time", "station", "status"))
-    bucket = F.floor(F.unix_seconds("event_time") / 3600)
-    x = keyed.withColumn("_b", bucket)
-    w_in = Window.partitionBy("mmsi", "_b").orderBy("_ord")
-    x = x.withColumn("_pos", F.row_number().over(w_in)).withColumn("prev_status", F.lag("status").over(w_in))
-    last = x.groupBy("mmsi", "_b").agg(F.max_by("status", "_ord").alias("_last"))
-    carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy("mmsi").orderBy("_b")))
-    firsts = (
-        x.filter(F.col("_pos") == 1)
-        .drop("prev_status")
-        .join(carry.select("mmsi", "_b", "_carry"), ["mmsi", "_b"], "left")
-        .withColumnRenamed("_carry", "prev_status")
-    )
-    seq = x.filter(F.col("_pos") > 1).unionByName(firsts)
+    seq = with_previous(pts, "mmsi", "event_time", ["status"], order=["event_time", "station", "status"])
     changes = seq.filter(F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status")))
     agg = changes.groupBy(F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count("*").alias("n_transitions"), F.count_distinct("mmsi").alias("n_vessels")
