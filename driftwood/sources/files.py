@@ -13,9 +13,10 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Files are split into blocks and read in parallel.  Line numbers are exact
     and 1-based per file without funnelling a file through one task: rows of a
     block keep their read order in ``monotonically_increasing_id``, a small
-    per-block table (one row per block) yields each block's first line number
-    by a running sum over blocks ordered by byte offset, and that table is
-    joined back.  Its size is bounded by the number of blocks.
+    per-block table yields each block's first line number by a running sum
+    over blocks ordered by byte offset, and that table is broadcast back.  It
+    has one row per file block (input bytes / split size: about 800,000 small
+    rows for 100 TB in 128 MB splits), so the lines themselves never shuffle.
     """
     raw = (
         spark.read.text(path)
@@ -32,7 +33,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     w = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return raw.join(blocks, ["_path", "_block"]).select(
+    return raw.join(F.broadcast(blocks), ["_path", "_block"]).select(
         "file_name",
         (F.col("_before") + F.col("_rid") - F.col("_first_rid") + 1).alias("line_no"),
         "line",
