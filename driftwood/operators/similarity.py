@@ -9,6 +9,8 @@ similarity is computed.  Prefixes hold rare terms, so the posting lists that
 are joined stay short; identical copies of a story do share their prefixes,
 but every such pair is part of the answer.  Nothing is sampled or capped:
 every pair at or above the threshold is found and its similarity is exact.
+Documents with identical term sets are collapsed first, so the join and the
+exact verification run over distinct sets only.
 """
 
 from __future__ import annotations
@@ -19,41 +21,70 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def similar_sets(doc_terms: DataFrame, threshold: float = 0.95, min_terms: int = 5) -> DataFrame:
-    """``(doc_a, doc_b, similarity)`` with doc_a < doc_b and Jaccard similarity >= threshold.
-
-    ``doc_terms`` holds ``(doc_id, term_id)`` rows (repeats allowed); documents
-    with fewer than ``min_terms`` distinct terms are left out.
-    """
-    t = doc_terms.select("doc_id", "term_id").distinct()
-    sizes = t.groupBy("doc_id").agg(F.count("*").alias("n"))
-    sizes = sizes.filter(F.col("n") >= min_terms)
-    t = t.join(sizes, "doc_id")
+def _similar_distinct_sets(t: DataFrame, threshold: float) -> DataFrame:
+    """Prefix-filter join over ``(set_id, term_id, n)`` rows of pairwise distinct sets."""
     df = t.groupBy("term_id").agg(F.count("*").alias("df"))
     ranked = t.join(df, "term_id")
-    w = Window.partitionBy("doc_id").orderBy("df", "term_id")
+    w = Window.partitionBy("set_id").orderBy("df", "term_id")
     prefix_len = F.col("n") - F.ceil(F.lit(threshold) * F.col("n")).cast("int") + 1
     prefix = ranked.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= prefix_len)
-    a = prefix.select(F.col("term_id"), F.col("doc_id").alias("doc_a"), F.col("n").alias("n_a"))
-    b = prefix.select(F.col("term_id"), F.col("doc_id").alias("doc_b"), F.col("n").alias("n_b"))
+    a = prefix.select("term_id", F.col("set_id").alias("set_a"), F.col("n").alias("n_a"))
+    b = prefix.select("term_id", F.col("set_id").alias("set_b"), F.col("n").alias("n_b"))
     cands = (
         a.join(b, "term_id")
-        .filter(F.col("doc_a") < F.col("doc_b"))
+        .filter(F.col("set_a") < F.col("set_b"))
         .filter(F.least("n_a", "n_b") >= F.lit(threshold) * F.greatest("n_a", "n_b"))
-        .select("doc_a", "doc_b", "n_a", "n_b")
+        .select("set_a", "set_b", "n_a", "n_b")
         .distinct()
     )
     # Exact overlap: join the candidate pairs to both term sets and count shared terms.
-    ta = t.select(F.col("doc_id").alias("doc_a"), "term_id")
-    tb = t.select(F.col("doc_id").alias("doc_b"), "term_id")
+    ta = t.select(F.col("set_id").alias("set_a"), "term_id")
+    tb = t.select(F.col("set_id").alias("set_b"), "term_id")
     shared = (
-        cands.join(ta, "doc_a")
-        .join(tb, ["doc_b", "term_id"])
-        .groupBy("doc_a", "doc_b", "n_a", "n_b")
+        cands.join(ta, "set_a")
+        .join(tb, ["set_b", "term_id"])
+        .groupBy("set_a", "set_b", "n_a", "n_b")
         .agg(F.count("*").alias("both"))
     )
     sim = F.col("both") / (F.col("n_a") + F.col("n_b") - F.col("both"))
-    return shared.select("doc_a", "doc_b", sim.alias("similarity")).filter(F.col("similarity") >= threshold)
+    return shared.select("set_a", "set_b", sim.alias("similarity")).filter(F.col("similarity") >= threshold)
+
+
+def similar_sets(doc_terms: DataFrame, threshold: float = 0.95, min_terms: int = 5) -> DataFrame:
+    """``(doc_a, doc_b, similarity)`` with doc_a < doc_b and Jaccard similarity >= threshold.
+
+    ``doc_terms`` holds ``(doc_id, term_id)`` rows (repeats allowed); documents
+    with fewer than ``min_terms`` distinct terms are left out.  Documents with
+    identical term sets are first collapsed to one set (keyed by the sorted
+    term list), so exact copies, however many, are compared once; the pairs
+    among copies (similarity 1.0) and between copies of similar sets are then
+    expanded, which is work proportional to the output itself.
+    """
+    t = doc_terms.select("doc_id", "term_id").distinct()
+    docs = (
+        t.groupBy("doc_id")
+        .agg(F.array_sort(F.collect_list("term_id")).alias("terms"))
+        .withColumn("n", F.size("terms"))
+        .filter(F.col("n") >= min_terms)
+    )
+    # One id per distinct term set: the smallest document holding it.
+    sets = docs.groupBy("terms").agg(F.min("doc_id").alias("set_id"), F.first("n").alias("n"))
+    members = docs.join(sets.select("terms", "set_id"), "terms").select("set_id", "doc_id")
+    set_terms = sets.select("set_id", "n", F.explode("terms").alias("term_id"))
+    pairs = _similar_distinct_sets(set_terms, threshold)
+
+    ma = members.select(F.col("set_id").alias("set_a"), F.col("doc_id").alias("x"))
+    mb = members.select(F.col("set_id").alias("set_b"), F.col("doc_id").alias("y"))
+    across = pairs.join(ma, "set_a").join(mb, "set_b").select(
+        F.least("x", "y").alias("doc_a"), F.greatest("x", "y").alias("doc_b"), "similarity"
+    )
+    copies = (
+        members.select("set_id", F.col("doc_id").alias("doc_a"))
+        .join(members.select("set_id", F.col("doc_id").alias("doc_b")), "set_id")
+        .filter(F.col("doc_a") < F.col("doc_b"))
+        .select("doc_a", "doc_b", F.lit(1.0).alias("similarity"))
+    )
+    return across.unionByName(copies)
 
 
 def prefix_length(n: int, threshold: float) -> int:
