@@ -251,3 +251,28 @@ def format_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-occurrence rows formatted as ``<term>;<category>;<count>`` text."""
     cooc = corpus_plans.term_category_cooccurrence(spark, data_dir)
     return cooc.select(F.format_string("<%s>;<%s>;<%s>", "term_id", "category", "n_both").alias("line"))
+
+
+# Sinks
+
+
+def write_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the Jaccard report lines into a new folder and read the folder back."""
+    from driftwood.sources.files import write_text_report as write_report
+    from driftwood.storage import new_work_dir
+
+    folder = new_work_dir(spark, "report-lines")
+    write_report(corpus_plans.jaccard_report_lines(spark, data_dir).withColumnRenamed("line", "value"), folder)
+    return spark.read.text(folder).withColumnRenamed("value", "line")
+
+
+def write_csv_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the station-day answer twice into one folder and read the CSV text back."""
+    from driftwood.sources.files import write_csv_overwrite as write_csv
+    from driftwood.storage import new_work_dir
+
+    folder = new_work_dir(spark, "answer-csv")
+    answer = vessels.station_daily_positions(position_log(spark, data_dir))
+    write_csv(answer, folder)
+    write_csv(answer, folder)
+    return spark.read.schema("station string, date string, unique_tracked_pos string").csv(folder)

@@ -110,3 +110,11 @@ FROM cooc JOIN n_term USING (term_id) JOIN n_cat USING (category)
 """
 
 FORMAT_FIELDS_SQL = CORPUS_VIEWS + "SELECT '<' || term_id || '>;<' || category || '>;<' || n_both || '>' AS line FROM cooc"
+
+WRITE_CSV_OVERWRITE_SQL = f"""
+SELECT station, CAST(date AS VARCHAR) AS date, CAST(unique_tracked_pos AS VARCHAR) AS unique_tracked_pos
+FROM (
+SELECT station, {DAY} AS date, count(DISTINCT {POS}) AS unique_tracked_pos
+FROM position_reports WHERE mmsi IS NOT NULL AND station IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY 1, 2)
+"""
