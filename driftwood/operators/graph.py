@@ -77,6 +77,7 @@ def pagerank(
     checkpoint_root(spark)
     v = nodes.select("node").distinct().checkpoint(eager=True)
     n = v.count()
+    edges = edges.select("src", "dst", "weight").checkpoint(eager=True)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     power = (
         edges.join(out_w, "src")
