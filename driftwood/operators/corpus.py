@@ -15,8 +15,6 @@ broadcast only when the measured side is under its size threshold.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -363,7 +361,3 @@ def approx_distinct_terms_per_category(doc_terms: DataFrame, assignments: DataFr
         .agg(F.hll_sketch_estimate(F.hll_union_agg("_sk", True)).alias("est_terms"))
     )
 
-
-def expected_relative_error(lg_k: int) -> float:
-    """Relative standard error of an HLL sketch with 2**lg_k registers."""
-    return 1.04 / math.sqrt(2**lg_k)

@@ -15,8 +15,6 @@ exact verification run over distinct sets only.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,7 +84,3 @@ def similar_sets(doc_terms: DataFrame, threshold: float = 0.95, min_terms: int =
     )
     return across.unionByName(copies)
 
-
-def prefix_length(n: int, threshold: float) -> int:
-    """Number of leading terms a set of size ``n`` must expose for ``threshold``."""
-    return n - math.ceil(threshold * n) + 1
