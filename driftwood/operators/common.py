@@ -70,6 +70,7 @@ def with_previous(
     bucket_seconds: int = 3600,
     prefix: str = "prev_",
     order: Sequence[str] | None = None,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Adds ``prefix + c`` for ``time_col`` and each ``payload`` column: the values of
     the previous row of the same ``key`` in ``order`` (default: ``time_col``),
@@ -79,7 +80,9 @@ def with_previous(
     a window inside each bucket gives every row but the bucket's first its
     predecessor, and the first row takes the last row of the nearest earlier
     non-empty bucket from a one-row-per-bucket summary (built with partial
-    aggregation) that is joined back on (key, bucket).
+    aggregation) that is joined back on (key, bucket).  With ``keep_bucket``
+    the ``_bucket`` column stays, so a caller can run further windows on the
+    same (key, bucket) partitioning without another shuffle.
     """
     cols = [time_col, *payload]
     order = list(order or [time_col])
@@ -100,4 +103,5 @@ def with_previous(
     first = F.col("_pos") == 1
     for c in cols:
         out = out.withColumn(prefix + c, F.when(first, F.col("_carry." + c)).otherwise(F.col(prefix + c)))
-    return out.drop("_bucket", "_pos", "_carry")
+    out = out.drop("_pos", "_carry")
+    return out if keep_bucket else out.drop("_bucket")

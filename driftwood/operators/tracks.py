@@ -213,27 +213,37 @@ def vessel_sessions(reports: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     Sessions come from distinct report times: a time opens a session when the
     previous time is more than ``gap_seconds`` earlier (or there is none).
     Each time then belongs to the latest opening time not after it, a running
-    maximum computed on (vessel, day) slices whose borders are stitched
-    through a one-row-per-day summary.
+    maximum computed on the same (vessel, hour) slices as the previous-time
+    step (no further shuffle of the rows), with slice borders stitched
+    through a one-row-per-slice summary.
     """
     counts = reports.groupBy("mmsi", "event_time").agg(F.count("*").alias("_n"))
-    prev = with_previous(counts, "mmsi", "event_time", [])
+    prev = with_previous(counts, "mmsi", "event_time", [], keep_bucket=True)
     gap = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
     opens = F.col("prev_event_time").isNull() | (gap > gap_seconds * 1_000_000)
-    x = prev.withColumn("_s", F.when(opens, F.col("event_time"))).withColumn(
-        "_d", F.floor(F.unix_seconds("event_time") / 86400)
-    )
-    w_in = Window.partitionBy("mmsi", "_d").orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)
-    x = x.withColumn("_local", F.max("_s").over(w_in))
-    day_last = x.groupBy("mmsi", "_d").agg(F.max("_s").alias("_m"))
-    w_days = Window.partitionBy("mmsi").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
-    day_carry = day_last.withColumn("_carry", F.max("_m").over(w_days)).select("mmsi", "_d", "_carry")
-    x = x.join(day_carry, ["mmsi", "_d"]).withColumn("session_start", F.coalesce("_local", "_carry"))
+    x = prev.withColumn("_s", F.when(opens, F.col("event_time")))
+    x = _running_max_by_slice(x, "mmsi", "_bucket", "event_time", {"_s": "session_start"})
     return x.groupBy("mmsi", "session_start").agg(
         F.max("event_time").alias("session_end"), F.sum("_n").cast("bigint").alias("n_reports")
     )
 
 
+def _running_max_by_slice(x: DataFrame, key: str, slice_col: str, time_col: str, cols: dict) -> DataFrame:
+    """For each ``src -> dst`` in ``cols``: the running maximum of ``src`` over the
+    key's rows in time order, computed inside (key, slice) and carried across
+    slices through a one-row-per-slice table."""
+    w_in = Window.partitionBy(key, slice_col).orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)
+    for src in cols:
+        x = x.withColumn("_l" + src, F.max(src).over(w_in))
+    per_slice = x.groupBy(key, slice_col).agg(*[F.max(src).alias("_m" + src) for src in cols])
+    w_prev = Window.partitionBy(key).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_slice.select(key, slice_col, *[F.max("_m" + src).over(w_prev).alias("_c" + src) for src in cols])
+    x = x.join(carry, [key, slice_col], "left")
+    for src, dst in cols.items():
+        x = x.withColumn(dst, F.greatest(F.col("_l" + src), F.col("_c" + src)))
+    return x.drop(*[p + src for src in cols for p in ("_l", "_c")])
+
+
 def vessel_port_calls(
     reports: DataFrame,
     max_speed: float = 0.5,
@@ -258,7 +268,7 @@ def vessel_port_calls(
             F.count("*").alias("_n"),
         )
     )
-    prev = with_previous(pts, "mmsi", "event_time", ["still"])
+    prev = with_previous(pts, "mmsi", "event_time", ["still"], keep_bucket=True)
     gap = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
     opens = F.col("still") & (
         F.col("prev_event_time").isNull() | ~F.col("prev_still") | (gap > max_gap_seconds * 1_000_000)
@@ -266,18 +276,10 @@ def vessel_port_calls(
     x = prev.withColumn("_s", F.when(opens, F.col("event_time"))).withColumn(
         "_brk", F.when(~F.col("still"), F.col("event_time"))
     )
-    x = x.withColumn("_d", F.floor(F.unix_seconds("event_time") / 86400))
-    w_in = Window.partitionBy("mmsi", "_d").orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)
-    x = x.withColumn("_ls", F.max("_s").over(w_in)).withColumn("_lb", F.max("_brk").over(w_in))
-    day = x.groupBy("mmsi", "_d").agg(F.max("_s").alias("_ms"), F.max("_brk").alias("_mb"))
-    w_days = Window.partitionBy("mmsi").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
-    day = day.select(
-        "mmsi", "_d", F.max("_ms").over(w_days).alias("_cs"), F.max("_mb").over(w_days).alias("_cb")
-    )
-    x = x.join(day, ["mmsi", "_d"])
-    start = F.coalesce("_ls", "_cs")
-    brk = F.greatest(F.col("_lb"), F.col("_cb"))
-    x = x.filter(F.col("still") & start.isNotNull() & (brk.isNull() | (brk < start))).withColumn("arrival", start)
+    x = _running_max_by_slice(x, "mmsi", "_bucket", "event_time", {"_s": "_start", "_brk": "_last_break"})
+    x = x.filter(
+        F.col("still") & F.col("_start").isNotNull() & (F.col("_last_break").isNull() | (F.col("_last_break") < F.col("_start")))
+    ).withColumn("arrival", F.col("_start"))
     stays = x.groupBy("mmsi", "arrival").agg(
         F.max("event_time").alias("departure"),
         F.avg("lon").alias("longitude"),
