@@ -216,6 +216,7 @@ def incremental_term_doc_counts(
     stop counts nothing twice.  Returns the newest counts.
     """
     if files is None:
+        # One name per input file: bounded by the number of files, not their size.
         files = [r[0] for r in vector_lines.select("file_name").distinct().orderBy("file_name").collect()]
     for name in files:
         version, loaded = _latest_version(spark, table_dir)

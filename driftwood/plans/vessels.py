@@ -123,6 +123,7 @@ def position_log_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "daily-merge")
     table, _ = jobs.position_log_clean_load(spark, position_log(spark, data_dir, parallel=True), f"{out}/load")
     loaded = spark.read.parquet(table)
+    # One value per calendar day: bounded by the time span, not the row count.
     days = [r[0] for r in loaded.select("event_date").distinct().orderBy("event_date").collect()]
     for day in days:
         batch = loaded.filter(F.col("event_date") == F.lit(day))
