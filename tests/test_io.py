@@ -67,3 +67,18 @@ def test_position_csv_binds_by_header(spark, scratch):
     assert all(v is None for v in rows[1].asDict().values())
     assert read_position_csv(spark, path).columns == list(POSITION_COLUMNS)
     assert spark.read.option("header", True).csv(path).filter(F.col("status").isNull()).count() == 1
+
+
+def test_line_numbers_in_compressed_files(spark, scratch):
+    import gzip
+
+    with gzip.open(os.path.join(scratch, "a.dat.gz"), "wt", encoding="utf-8") as fh:
+        for i in range(5000):
+            fh.write(f"{i} 1:0.5\n")
+    with open(os.path.join(scratch, "b.dat"), "w", encoding="utf-8") as fh:
+        fh.write("x 2:1\ny 3:1\n")
+    rows = read_text_lines(spark, os.path.join(scratch, "*.dat*")).collect()
+    got = {(r.file_name, r.line_no): r.line for r in rows}
+    assert len(got) == 5002
+    assert got[("a.dat.gz", 1)] == "0 1:0.5" and got[("a.dat.gz", 5000)] == "4999 1:0.5"
+    assert got[("b.dat", 2)] == "y 3:1"
