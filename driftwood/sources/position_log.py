@@ -21,14 +21,18 @@ POSITION_COLUMNS = (
 def read_position_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read CSV with a header into the nine position columns, all nullable text.
 
-    Columns bind by header name (any file order); nothing is trimmed, cast or
-    checked and empty fields read as NULL.  Quotes follow RFC 4180 (``""``
-    inside a quoted field).  ``multi_line`` is needed only when quoted values
-    hold line breaks; it makes each file one split.
+    Columns bind by header name, in whatever order the files list them;
+    nothing is trimmed, cast or checked and empty fields read as NULL.  Quotes
+    follow RFC 4180 (``""`` inside a quoted field).  All files read together
+    must share one column order: every file's header is checked against the
+    first, and a file that lists the columns differently fails the read
+    rather than being bound by position.  ``multi_line`` is needed only when
+    quoted values hold line breaks; it makes each file one split.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("escape", '"')
         .option("multiLine", multi_line)
         .csv(path)

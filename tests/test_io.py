@@ -82,3 +82,31 @@ def test_line_numbers_in_compressed_files(spark, scratch):
     assert len(got) == 5002
     assert got[("a.dat.gz", 1)] == "0 1:0.5" and got[("a.dat.gz", 5000)] == "4999 1:0.5"
     assert got[("b.dat", 2)] == "y 3:1"
+
+
+def _write_logs(folder, orders):
+    # Invented rows; each file has its own header.
+    cols = list(POSITION_COLUMNS)
+    os.makedirs(folder)
+    for i, order in enumerate(orders):
+        with open(os.path.join(folder, f"part{i}.logs"), "w", encoding="utf-8") as fh:
+            fh.write(",".join(order) + "\n")
+            row = {c: f"{c}{i}" for c in cols}
+            fh.write(",".join(row[c] for c in order) + "\n")
+
+
+def test_position_csv_many_files_and_missing_column(spark, scratch):
+    cols = list(POSITION_COLUMNS)
+    same = os.path.join(scratch, "same")
+    _write_logs(same, [list(reversed(cols)), list(reversed(cols))])
+    rows = sorted(r.mmsi for r in read_position_csv(spark, os.path.join(same, "*.logs")).collect())
+    assert rows == ["mmsi0", "mmsi1"]
+    mixed = os.path.join(scratch, "mixed")
+    _write_logs(mixed, [cols, list(reversed(cols))])
+    with pytest.raises(Exception):
+        read_position_csv(spark, os.path.join(mixed, "*.logs")).collect()
+    bad = os.path.join(scratch, "bad.csv")
+    with open(bad, "w", encoding="utf-8") as fh:
+        fh.write("timestamp,station\n1,2\n")
+    with pytest.raises(ValueError):
+        read_position_csv(spark, bad)
