@@ -205,3 +205,13 @@ def remove_repeated(docs: DataFrame, length: int = 400, text: str = "text") -> D
         F.col("cut.starts").alias("removed_starts"),
         F.col("cut.ends").alias("removed_ends"),
     )
+
+
+def whole_characters(kept: Column) -> Column:
+    """Bytes that a cut left over as text, without the characters it split."""
+
+    @F.pandas_udf("string")
+    def decode(parts: pd.Series) -> pd.Series:
+        return parts.map(lambda data: bytes(data).decode("utf-8", "ignore"))
+
+    return decode(kept)
