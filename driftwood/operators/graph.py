@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from driftwood.storage import checkpoint_root
 
 
-def bipartite_components(edges: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
+def bipartite_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Connected components of ``node`` values linked through shared ``via`` values.
 
     ``edges`` holds distinct (node, via) rows.  Each node starts with its own
@@ -31,7 +31,8 @@ def bipartite_components(edges: DataFrame, node: str, via: str, max_rounds: int
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(via).alias("g")).distinct().checkpoint(eager=True)
     labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         group_min = e.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         node_min = e.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("nl"))
         step = labels.join(node_min, "n").select("n", F.least("label", "nl").alias("label"))
@@ -43,10 +44,6 @@ def bipartite_components(edges: DataFrame, node: str, via: str, max_rounds: int
             F.col("label") != F.col("old")
         ).limit(1).count()
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component_id"))
 
 
@@ -55,7 +52,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-12,
-    max_rounds: int = 64,
 ) -> DataFrame:
     """Stationary PageRank of a weighted graph: ``(node, rank)``, ranks summing to 1.
 
@@ -86,7 +82,7 @@ def pagerank(
         .checkpoint(eager=True)
     )
     x = v.select("node", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         inc = power.join(x.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("m") * F.col("x")).alias("inc")
         )
@@ -108,4 +104,3 @@ def pagerank(
             .agg(F.sum(F.col("m1") * F.col("m2")).alias("m"))
             .checkpoint(eager=True)
         )
-    raise RuntimeError(f"pagerank did not converge in {max_rounds} doublings")
