@@ -112,9 +112,10 @@ def round_half_away(c: Column | str, scale: int) -> Column:
 
 
 def haversine_nm(lon1, lat1, lon2, lat2) -> Column:
-    """Great-circle distance in nautical miles on a sphere of radius 3440.065."""
+    """Great-circle distance in nautical miles on a sphere of radius 3440.065; NULL if a coordinate is."""
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
     dphi = p2 - p1
     dlmb = F.radians(_col(lon2)) - F.radians(_col(lon1))
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_NM) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+    # Rounding can push h past 1; ``least`` would turn a missing point into 1 as well.
+    return F.lit(2 * EARTH_RADIUS_NM) * F.asin(F.when(h > 1, 1.0).otherwise(F.sqrt(h)))

@@ -47,23 +47,29 @@ def train_category_model(doc_term_weights: DataFrame, doc_categories: DataFrame,
 
 
 def predict_categories(model: dict, doc_term_weights: DataFrame) -> DataFrame:
-    """``(doc_id, predicted, score)``: best category and its posterior share among scored ones."""
+    """``(doc_id, predicted, score)``: best category and its posterior share among all categories.
+
+    A document without a known term is judged by its length and the
+    categories' sizes.  Categories are few, so they travel as one list.
+    """
     totals = doc_term_weights.groupBy("doc_id").agg(F.sum("weight").alias("w_d"))
     gains = (
         doc_term_weights.join(model["terms"], "term_id")
         .groupBy("doc_id", "category")
         .agg(F.sum(F.col("weight") * F.col("gain")).alias("g"))
+        .groupBy("doc_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("category", "g"))).alias("gains"))
     )
-    scored = gains.join(model["categories"], "category").join(totals, "doc_id").select(
-        "doc_id", "category", (F.col("base") + F.col("w_d") * F.col("norm") + F.col("g")).alias("s")
-    )
-    w = Window.partitionBy("doc_id")
-    probs = scored.withColumn("p", F.exp(F.col("s") - F.max("s").over(w)))
-    probs = probs.withColumn("p", F.col("p") / F.sum("p").over(w))
-    return probs.groupBy("doc_id").agg(
-        F.max_by(F.col("category"), F.struct("s", F.col("category"))).alias("predicted"),
-        F.max("p").alias("score"),
-    )
+    every = model["categories"].agg(F.collect_list(F.struct("category", "base", "norm"))).scalar()
+
+    def scored(c):
+        gain = F.coalesce(F.try_element_at("gains", c["category"]), F.lit(0.0))
+        return F.struct((c["base"] + F.col("w_d") * c["norm"] + gain).alias("s"), c["category"].alias("category"))
+
+    scores = totals.join(gains, "doc_id", "left").withColumn("every", every)
+    scores = scores.select("doc_id", F.transform("every", scored).alias("scores")).withColumn("best", F.array_max("scores"))
+    total = F.aggregate("scores", F.lit(0.0), lambda sum_, c: sum_ + F.exp(c["s"] - F.col("best.s")))
+    return scores.select("doc_id", F.col("best.category").alias("predicted"), (1 / total).alias("score"))
 
 
 def status_classifier(train: DataFrame, test: DataFrame, features=("sog", "cog", "heading"), seed: int = 7) -> DataFrame:
@@ -92,12 +98,13 @@ def status_classifier(train: DataFrame, test: DataFrame, features=("sog", "cog",
     return model.transform(encode(test)).withColumn("predicted", F.col("prediction").cast("int"))
 
 
-def spherical_kmeans(vectors: DataFrame, k: int = 20, rounds: int = 8) -> DataFrame:
+def spherical_kmeans(vectors: DataFrame, k: int = 20, least_gain: float = 1e-6) -> DataFrame:
     """Cluster unit-normalised sparse vectors ``(doc_id, term_id, weight)`` by cosine.
 
     Seeds are the ``k`` documents with the smallest hash of their id.  Each
     round assigns every document to the centroid with the largest dot product
-    (joined on shared terms) and recomputes centroids as normalised means.
+    (joined on shared terms) and recomputes centroids as normalised means,
+    until the summed similarity rises by no more than its ``least_gain`` share.
     Returns ``(doc_id, cluster, similarity)``; a document sharing no term with
     any centroid gets cluster -1.
     """
@@ -110,19 +117,22 @@ def spherical_kmeans(vectors: DataFrame, k: int = 20, rounds: int = 8) -> DataFr
         "cluster", F.row_number().over(Window.orderBy(F.xxhash64("doc_id"), "doc_id")) - 1
     )
     centroids = unit.join(seeds, "doc_id").select("cluster", "term_id", "weight").checkpoint(eager=True)
-    assign = None
-    for _ in range(rounds):
+    total, before = 0.0, -1.0
+    while total > before * (1 + least_gain):
         dots = unit.join(centroids.withColumnRenamed("weight", "c"), "term_id").groupBy("doc_id", "cluster").agg(
             F.sum(F.col("weight") * F.col("c")).alias("sim")
         )
         assign = dots.groupBy("doc_id").agg(
             F.max_by("cluster", F.struct("sim", -F.col("cluster"))).alias("cluster"), F.max("sim").alias("similarity")
         ).checkpoint(eager=True)
+        total, before = assign.agg(F.coalesce(F.sum("similarity"), F.lit(0.0))).first()[0], total
         sums = unit.join(assign.select("doc_id", "cluster"), "doc_id").groupBy("cluster", "term_id").agg(
             F.sum("weight").alias("weight")
         )
-        length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("cluster")))
-        centroids = sums.withColumn("weight", F.col("weight") / length).checkpoint(eager=True)
+        lengths = sums.groupBy("cluster").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+        centroids = sums.join(lengths, "cluster").select(
+            "cluster", "term_id", (F.col("weight") / F.col("length")).alias("weight")
+        ).checkpoint(eager=True)
     return docs.join(assign, "doc_id", "left").select(
         "doc_id", F.coalesce("cluster", F.lit(-1)).alias("cluster"), F.coalesce("similarity", F.lit(0.0)).alias("similarity")
     )

@@ -61,7 +61,7 @@ def validate_positions(ais: DataFrame) -> DataFrame:
         lat.alias("t_latitude"),
         F.when(sog != 102.3, sog).alias("t_sog"),
         F.when(cog != 360, cog).alias("t_cog"),
-        F.when((hdg != 511) & (hdg == F.floor(hdg)), hdg.cast("int")).alias("t_heading"),
+        F.when((hdg != 511) & (hdg == F.floor(hdg)), hdg.try_cast("int")).alias("t_heading"),
         F.when(st.between(0, 15), st).alias("t_status"),
     )
 

@@ -98,15 +98,12 @@ def dual_station_avg_sog(ais: DataFrame, stations: Sequence[str] = DEFAULT_STATI
     """``(mmsi, avg_sog)``: mean 32-bit speed over all reports of each qualifying vessel.
 
     Qualifying vessels come from :func:`dual_station_vessel_days`; the mean
-    covers every report of the vessel, any day, any station.  A semi join keeps
-    one row per vessel however many days qualify.
+    covers every report of the vessel, any day, any station.  Speeds are
+    averaged before the semi join, so no vessel's reports meet in one task.
     """
     vessels = dual_station_vessel_days(ais, stations).filter(F.col("mmsi").isNotNull()).select("mmsi")
-    return (
-        ais.join(vessels, "mmsi", "left_semi")
-        .groupBy("mmsi")
-        .agg(F.avg(cast_float("speedoverground")).alias("avg_sog"))
-    )
+    speeds = ais.groupBy("mmsi").agg(F.avg(cast_float("speedoverground")).alias("avg_sog"))
+    return speeds.join(vessels, "mmsi", "left_semi")
 
 
 def dual_station_sameday_sog(ais: DataFrame, stations: Sequence[str] = DEFAULT_STATIONS) -> DataFrame:

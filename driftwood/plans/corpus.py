@@ -18,7 +18,7 @@ from driftwood.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name, ["file_name", "line_no", "line"], parallel=name == "vector_lines")
+    return read_table(spark, data_dir, name, ["file_name", "line_no", "line"])
 
 
 def assignments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,4 +284,4 @@ def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spherical k-means clusters (k = 12) of the documents' tf-idf vectors."""
     from driftwood.operators.learn import spherical_kmeans
 
-    return spherical_kmeans(doc_term_weights(spark, data_dir), k=12, rounds=6)
+    return spherical_kmeans(doc_term_weights(spark, data_dir), k=12)

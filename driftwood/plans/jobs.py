@@ -113,19 +113,16 @@ def position_log_clean_load(spark: SparkSession, ais: DataFrame, out_dir: str) -
 
     Returns the typed table and quarantine paths, both new folders under
     ``out_dir``; the job refuses to write where a table already exists.
-    The validated rows are cached so the log is read and checked once.  Typed
+    The log is read once for either table; caching it would only spill.  Typed
     rows are range-partitioned on (event_date, mmsi, event_time) before the
     write, so each task writes a contiguous slice of one or two days instead
     of one small file per day.
     """
-    validated = validate_positions(ais).persist()
+    validated = validate_positions(ais)
     reports, quarantine = f"{out_dir}/reports", f"{out_dir}/quarantine"
-    try:
-        typed = typed_rows(validated).repartitionByRange("event_date", "mmsi", "event_time")
-        typed.write.mode("errorifexists").partitionBy("event_date").parquet(reports)
-        rejected_rows(validated).write.mode("errorifexists").parquet(quarantine)
-    finally:
-        validated.unpersist()
+    typed = typed_rows(validated).repartitionByRange("event_date", "mmsi", "event_time")
+    typed.write.mode("errorifexists").partitionBy("event_date").parquet(reports)
+    rejected_rows(validated).write.mode("errorifexists").parquet(quarantine)
     return reports, quarantine
 
 

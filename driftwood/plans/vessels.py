@@ -13,9 +13,9 @@ from driftwood.sources.tables import read_table
 from driftwood.storage import new_work_dir
 
 
-def position_log(spark: SparkSession, data_dir: str, parallel: bool = False) -> DataFrame:
-    """The raw log; ``parallel`` spreads a scan with too few partitions before costly parsing."""
-    return read_table(spark, data_dir, "position_reports", list(POSITION_COLUMNS), parallel=parallel)
+def position_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log."""
+    return read_table(spark, data_dir, "position_reports", list(POSITION_COLUMNS))
 
 
 def status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, validated reports of the log (rejects left out)."""
-    return positions.clean_positions(position_log(spark, data_dir, parallel=True))
+    return positions.clean_positions(position_log(spark, data_dir))
 
 
 def station_daily_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,18 +111,23 @@ def position_log_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFr
     return positions.rejects_by_reason(position_log(spark, data_dir))
 
 
+def _loaded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The typed table at ``table``; a load that kept no row leaves no file to take the columns from."""
+    return spark.read.schema(reports(spark, data_dir).schema).parquet(table).select(*positions.TYPED_COLUMNS)
+
+
 def position_log_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the clean load into a new folder and return the typed table it wrote."""
     out = new_work_dir(spark, "clean-load")
-    table, _ = jobs.position_log_clean_load(spark, position_log(spark, data_dir, parallel=True), out)
-    return spark.read.parquet(table).select(*positions.TYPED_COLUMNS)
+    table, _ = jobs.position_log_clean_load(spark, position_log(spark, data_dir), out)
+    return _loaded(spark, data_dir, table)
 
 
 def position_log_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean-load the log, then upsert it day by day, in date order, into a report table."""
     out = new_work_dir(spark, "daily-merge")
-    table, _ = jobs.position_log_clean_load(spark, position_log(spark, data_dir, parallel=True), f"{out}/load")
-    loaded = spark.read.parquet(table)
+    table, _ = jobs.position_log_clean_load(spark, position_log(spark, data_dir), f"{out}/load")
+    loaded = _loaded(spark, data_dir, table)
     # One value per calendar day: bounded by the time span, not the row count.
     days = [r[0] for r in loaded.select("event_date").distinct().orderBy("event_date").collect()]
     for day in days:
@@ -186,7 +191,7 @@ def vessel_encounter_components(spark: SparkSession, data_dir: str) -> DataFrame
     """Vessels linked through shared (0.01-degree cell, hour) slots, grouped into components."""
     from driftwood.operators.graph import bipartite_components
 
-    edges = tracks.encounter_cells(positions.validate_positions(position_log(spark, data_dir, parallel=True)))
+    edges = tracks.encounter_cells(positions.validate_positions(position_log(spark, data_dir)))
     comp = bipartite_components(edges, "mmsi", "cell")
     sizes = comp.groupBy("component_id").agg(F.count("*").alias("component_size"))
     return comp.join(sizes, "component_id").filter(F.col("component_size") >= 2).select(

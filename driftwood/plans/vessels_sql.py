@@ -274,9 +274,9 @@ TRACK_LEGS = VALIDATED + """
   FROM pts WINDOW w AS (PARTITION BY mmsi ORDER BY event_time)
 )
 , legs AS (
-  SELECT *, 2 * 3440.065 * asin(least(1.0, sqrt(
+  SELECT *, CASE WHEN prev_time IS NOT NULL THEN 2 * 3440.065 * asin(least(1.0, sqrt(
            pow(sin((radians(lat) - radians(prev_lat)) / 2), 2)
-           + cos(radians(prev_lat)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(prev_lon)) / 2), 2)))) AS distance_nm
+           + cos(radians(prev_lat)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(prev_lon)) / 2), 2)))) END AS distance_nm
   FROM seq
 )
 """

@@ -33,7 +33,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     w = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return raw.join(F.broadcast(blocks), ["_path", "_block"]).select(
+    return raw.join(blocks, ["_path", "_block"]).select(
         "file_name",
         (F.col("_before") + F.col("_rid") - F.col("_first_rid") + 1).alias("line_no"),
         "line",
@@ -49,5 +49,7 @@ def write_text_report(lines: DataFrame, path: str) -> None:
 
 
 def write_csv_overwrite(df: DataFrame, path: str) -> None:
-    """Write headerless CSV part files, replacing whatever ``path`` held."""
-    df.write.mode("overwrite").option("header", False).option("escape", '"').csv(path)
+    """Write headerless CSV part files, replacing whatever ``path`` held; no value is trimmed."""
+    df.write.mode("overwrite").csv(
+        path, header=False, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )

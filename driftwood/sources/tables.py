@@ -10,29 +10,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
-
-    A table stored as one large row group is read by a single task, which
-    would then also do all the parsing before the first shuffle.  Inputs made
-    of many files already have enough partitions and are left alone, so the
-    extra round-robin exchange is only paid where it buys parallelism.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None, parallel: bool = False
-) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` (only ``columns`` if given).
-
-    ``parallel`` spreads a scan with too few partitions (see :func:`spread`);
-    worth it when every row is costly to parse.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read table ``name`` from ``data_dir`` (only ``columns`` if given)."""
     df = spark.read.parquet(table_path(data_dir, name))
-    if columns is not None:
-        df = df.select(*columns)
-    return spread(df) if parallel else df
+    return df if columns is None else df.select(*columns)
