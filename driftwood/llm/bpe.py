@@ -228,7 +228,7 @@ def library_coder(tokenizer_json: str) -> tiktoken.Encoding:
 
     The library takes a token's id as its rank, so ids must rise in merge order.
     """
-    built = coder(tokenizer_json)
+    built = TextCoder(tokenizer_json)
     made = [token for token in built.automaton.tokens.values() if len(built.labels[token]) > 1]
     if made != sorted(made):
         raise ValueError("this vocabulary's ids do not follow its merge order")

@@ -103,8 +103,9 @@ def _class_counts(sample: DataFrame, terms) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = list(terms(batch["text"]))
-            toxic, clean = (Counter(t for s, y in zip(sets, batch["label"]) if y == c for t in s) for c in (1, 0))
+            toxic, clean = Counter(), Counter()
+            for found, label in zip(terms(batch["text"]), batch["label"]):
+                (toxic if label == 1 else clean).update(found)
             rows = [(t, toxic[t], clean[t]) for t in toxic.keys() | clean.keys()]
             yield pd.DataFrame(rows, columns=["term", "toxic", "clean"])
 
