@@ -21,6 +21,9 @@ from driftwood.llm.queries import TRAINING_TEXTS, tokenizer_file
 from driftwood.sources.tables import read_table
 from driftwood.storage import new_work_dir
 
+#: Pieces packed together while they carry their token ids: 80 MB at most.
+PIECES_WITH_IDS = 10_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity lexicon scores below one half."""
@@ -53,7 +56,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's pieces with their token ids and places in sequences of 2048 tokens."""
-    return packing.pack_pieces(packing.token_pieces(docs, tokenizer_file(), ["doc_id"]))
+    pieces = packing.token_pieces(docs, tokenizer_file(), ["doc_id"])
+    return packing.pack_pieces(pieces, group_pieces=PIECES_WITH_IDS)
 
 
 STAGES = [
