@@ -67,10 +67,17 @@ class Anchors:
         return np.append(0, ends[:-1] + 1), ends, anchors[ends]
 
 
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, since each row gives many times as many results."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
+
+
 def _rank_runs(texts: DataFrame, length: int) -> DataFrame:
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         finder = Anchors(length)
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for a, b, text in zip(batch["text_a"].tolist(), batch["text_b"].tolist(), batch["text"]):
                 data = text.encode()
@@ -90,7 +97,7 @@ def _cut_out(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before = None
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for a, b, text, *places in batch.itertuples(index=False):
                 if (a, b) == before:
@@ -107,7 +114,7 @@ def _rank_blocks(runs: DataFrame, length: int, size: int) -> DataFrame:
     """Ranks of blocks of up to ``size`` windows, aligned to the anchor so that equal windows share a block."""
 
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for a, b, first, last, anchor, run, data in batch.itertuples(index=False):
                 for block in range((anchor - last) // size, (anchor - first) // size + 1):
