@@ -83,18 +83,23 @@ def with_previous(
     aggregation) that is joined back on (key, bucket).  With ``keep_bucket``
     the ``_bucket`` column stays, so a caller can run further windows on the
     same (key, bucket) partitioning without another shuffle.
+
+    Rows without a key or time are left out.  Both the window and the summary
+    read the same shuffled rows, so ``df`` is computed once: they need the same
+    columns and the same filter for that, hence the whole row in the summary.
     """
     cols = [time_col, *payload]
     order = list(order or [time_col])
     b = F.floor(F.unix_seconds(F.col(time_col)) / bucket_seconds)
-    x = df.withColumn("_bucket", b)
+    rows = df.withColumn("_bucket", b).filter(F.col(key).isNotNull() & F.col("_bucket").isNotNull())
+    rows = rows.repartition(key, "_bucket")
     w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
-    x = x.withColumn("_pos", F.row_number().over(w_in))
+    x = rows.withColumn("_pos", F.row_number().over(w_in))
     for c in cols:
         x = x.withColumn(prefix + c, F.lag(c).over(w_in))
 
-    last = df.withColumn("_bucket", b).groupBy(key, "_bucket").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order])).alias("_last")
+    last = rows.groupBy(key, "_bucket").agg(
+        F.max_by(F.struct(*df.columns), F.struct(*[F.col(c) for c in order])).alias("_last")
     )
     w_b = Window.partitionBy(key).orderBy("_bucket")
     carry = last.withColumn("_carry", F.lag("_last").over(w_b)).select(key, "_bucket", "_carry")

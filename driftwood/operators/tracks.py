@@ -64,21 +64,22 @@ def station_pair_overlap(reports: DataFrame) -> DataFrame:
     """``(station_a, station_b, n_vessel_days, n_vessels, jaccard)`` over shared vessel-days.
 
     Pairs are formed inside one vessel-day from its distinct stations, so the
-    fan-out is bounded by the number of stations.
+    fan-out is bounded by the number of stations.  A station paired with itself
+    counts its own vessel-days, which saves reading the log again for them.
     """
-    vd = reports.select("station", "mmsi", "event_date").distinct()
-    sizes = vd.groupBy("station").agg(F.count("*").alias("n"))
-    a = vd.withColumnRenamed("station", "station_a")
-    b = vd.withColumnRenamed("station", "station_b")
+    seen = reports.groupBy("mmsi", "event_date").agg(F.collect_set("station").alias("stations"))
     pairs = (
-        a.join(b, ["mmsi", "event_date"])
-        .filter(F.col("station_a") < F.col("station_b"))
+        seen.select("mmsi", "stations", F.explode("stations").alias("station_a"))
+        .select("mmsi", "station_a", F.explode("stations").alias("station_b"))
+        .filter(F.col("station_a") <= F.col("station_b"))
         .groupBy("station_a", "station_b")
         .agg(F.count("*").alias("n_vessel_days"), F.count_distinct("mmsi").alias("n_vessels"))
     )
-    sa = sizes.select(F.col("station").alias("station_a"), F.col("n").alias("n_a"))
-    sb = sizes.select(F.col("station").alias("station_b"), F.col("n").alias("n_b"))
-    return pairs.join(sa, "station_a").join(sb, "station_b").select(
+    own = F.sum(F.when(F.col("station_a") == F.col("station_b"), F.col("n_vessel_days")))
+    sized = pairs.withColumn("n_a", own.over(Window.partitionBy("station_a"))).withColumn(
+        "n_b", own.over(Window.partitionBy("station_b"))
+    )
+    return sized.filter(F.col("station_a") < F.col("station_b")).select(
         "station_a",
         "station_b",
         "n_vessel_days",
