@@ -106,7 +106,7 @@ def _cut_out(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                 rows += [(a, b, s, e, m, data[s : e + length]) for s, e, m in zip(*(x.tolist() for x in places))]
             yield pd.DataFrame(rows, columns=["text_a", "text_b", "start", "last", "anchor", "data"])
 
-    joined = texts.join(places, ["text_a", "text_b"])
+    joined = _join_split(texts, places, ["text_a", "text_b"])
     return joined.select("text_a", "text_b", "text", "start", "last", "anchor").mapInPandas(cut, PLACE + ", data binary")
 
 
@@ -128,6 +128,16 @@ def _rank_blocks(runs: DataFrame, length: int, size: int) -> DataFrame:
     return columns.mapInPandas(rank, PLACE + ", run int, core long, whole long")
 
 
+def _join_split(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on all ``keys`` as one value.
+
+    The right side was grouped by the same keys.  A key of its own makes Spark
+    shuffle it again, and only then may Spark split a hot key of the left side.
+    """
+    one = F.struct(*keys)
+    return left.withColumn("_key", one).join(right.withColumn("_key", one).drop(*keys), "_key", how).drop("_key")
+
+
 def _sift(ranked: DataFrame, row: Column, keep: list[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that are repeated as a whole, and one row of each whole whose core others have too.
 
@@ -136,7 +146,7 @@ def _sift(ranked: DataFrame, row: Column, keep: list[str]) -> tuple[DataFrame, D
     wholes = ranked.withColumn("row", row).groupBy("core", "whole").agg(
         F.min("row").alias("low"), F.max("row").alias("high"), *(F.first(c).alias(c) for c in keep)
     )
-    repeated = ranked.join(wholes.where("low != high").select("core", "whole"), ["core", "whole"], "left_semi")
+    repeated = _join_split(ranked, wholes.where("low != high").select("core", "whole"), ["core", "whole"], "left_semi")
     shared = wholes.groupBy("core").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low != high")
     return repeated, wholes.join(shared.select("core"), "core", "left_semi").select(*keep)
 
@@ -204,7 +214,7 @@ def remove_repeated(docs: DataFrame, length: int = 400, text: str = "text") -> D
             rows.append((b"".join(data[a:b] for a, b in parts), first, last))
         return pd.DataFrame(rows, columns=["kept", "starts", "ends"])
 
-    rest = docs.select(F.struct("*").alias("row"), *names).join(spans, ["text_a", "text_b"], "left")
+    rest = _join_split(docs.select(F.struct("*").alias("row"), *names), spans, ["text_a", "text_b"], "left")
     done = rest.select("row", cut(F.col("row")[text], "starts", "ends").alias("cut"))
     return done.select(
         "row.*",
