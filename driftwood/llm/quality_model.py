@@ -58,19 +58,20 @@ class QualityModel:
 def fit_margins(rows: list[np.ndarray], ratios: np.ndarray, labels: np.ndarray, cost: float, passes: int) -> QualityModel:
     """Dual coordinate descent for the hinge loss: one multiplier per row, kept within 0 and its cost."""
     weights, bias = np.zeros(len(ratios)), 0.0
-    scaled = [ratios[row] / (np.sqrt(ratios[row] @ ratios[row]) or 1.0) for row in rows]
+    # Scaled rows are made anew when needed: all of them would be several times the sample.
+    lengths = np.array([np.sqrt(ratios[row] @ ratios[row]) or 1.0 for row in rows])
     signs = np.where(labels == 1, 1.0, -1.0)
     # Both classes weigh the same in sum.
     most = cost * len(rows) / (2.0 * np.where(labels == 1, (labels == 1).sum(), (labels != 1).sum()))
-    steep = np.array([x @ x + 1.0 for x in scaled])
     alpha, order = np.zeros(len(rows)), np.random.default_rng(0)
     for _ in range(passes):
         moved = 0.0
         for i in order.permutation(len(rows)):
-            slope = signs[i] * (scaled[i] @ weights[rows[i]] + bias) - 1.0
-            new = min(max(alpha[i] - slope / steep[i], 0.0), most[i])
+            scaled = ratios[rows[i]] / lengths[i]
+            slope = signs[i] * (scaled @ weights[rows[i]] + bias) - 1.0
+            new = min(max(alpha[i] - slope / (scaled @ scaled + 1.0), 0.0), most[i])
             if step := (new - alpha[i]) * signs[i]:
-                weights[rows[i]] += step * scaled[i]
+                weights[rows[i]] += step * scaled
                 bias += step
                 alpha[i], moved = new, max(moved, abs(step))
         if moved < 1e-3:
@@ -92,14 +93,14 @@ def learn_quality(sample: DataFrame, cost: float = 10.0, passes: int = 50) -> Qu
             yield pd.DataFrame({"grams": [find(t).astype("<u4").tobytes() for t in batch["text"]], "label": batch["label"]})
 
     found = sample.mapInPandas(extract, "grams binary, label int").toPandas().sort_values(["label", "grams"])
-    rows, labels = [np.frombuffer(g, "<u4").astype(np.int64) for g in found["grams"]], found["label"].to_numpy()
+    rows, labels = [np.frombuffer(g, "<u4") for g in found["grams"]], found["label"].to_numpy()
     if len(set(labels)) < 2:
         return QualityModel(np.zeros(FEATURES), np.zeros(FEATURES), float(2 * labels[0] - 1) if len(labels) else 0.0)
-    shares = []
-    for label in (1, 0):
-        own = [row for row, y in zip(rows, labels) if y == label]
-        shares.append((1.0 + np.bincount(np.concatenate(own), minlength=FEATURES)) / (len(own) + 2.0))
-    return fit_margins(rows, np.log(shares[0] / shares[1]), labels, cost, passes)
+    counts = np.ones((2, FEATURES))
+    for row, label in zip(rows, labels):
+        counts[label, row] += 1.0
+    bad, good = counts / (np.bincount(labels, minlength=2)[:, None] + 2.0)
+    return fit_margins(rows, np.log(good / bad), labels, cost, passes)
 
 
 def quality(model: QualityModel, text: Column) -> Column:
