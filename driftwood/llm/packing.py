@@ -91,13 +91,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GRO
     the shared checkpoint folder first, so a lost executor changes nothing.
     """
     checkpoint_root(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset").checkpoint()
-    groups = -(-pieces.count() // group_pieces) or 1
-    schema = StructType([*pieces.schema]).add("sequence_id", LongType()).add("offset", LongType())
+    rows = pieces.drop("sequence_id", "offset").select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("piece"))
+    rows = rows.checkpoint()
+    groups = -(-rows.count() // group_pieces) or 1
 
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = pack_lengths(group["length"].to_numpy(np.int64), capacity)
-        group["sequence_id"], group["offset"] = (int(key[0]) << 32) + sequence, offset
-        return group[schema.names]
+        return pd.DataFrame({"row": group["row"], "sequence_id": (int(key[0]) << 32) + sequence, "offset": offset})
 
-    return pieces.groupBy(F.monotonically_increasing_id() % groups).applyInPandas(pack, schema)
+    # Only lengths are packed; the pieces themselves are joined to their places.
+    lengths = rows.select("row", F.col("piece.length").alias("length")).groupBy(F.col("row") % groups)
+    places = lengths.applyInPandas(pack, "row long, sequence_id long, offset long")
+    return rows.join(places, "row").select("piece.*", "sequence_id", "offset")
