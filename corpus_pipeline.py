@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import near_duplicates, packing, quality_model, repeated_text, toxicity
+from driftwood.llm import near_duplicates, packing, quality_model, repeated_passages, toxicity
 from driftwood.llm.labelled import training_sample
 from driftwood.llm.queries import TRAINING_TEXTS, tokenizer_file
 from driftwood.sources.tables import read_table
@@ -44,11 +44,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that occur more than once; characters cut in half go too."""
-    done = repeated_text.remove_repeated(docs)
-    text = F.when(F.col("text").isNotNull(), repeated_text.whole_characters(F.col("kept")))
-    changed = done.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-    return changed.select(docs.columns)
+    """Documents without the passages of over 50 words, or of 400 bytes, that occur more than once."""
+    return repeated_passages.remove_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

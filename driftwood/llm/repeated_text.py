@@ -106,7 +106,7 @@ def _cut_out(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                 rows += [(a, b, s, e, m, data[s : e + length]) for s, e, m in zip(*(x.tolist() for x in places))]
             yield pd.DataFrame(rows, columns=["text_a", "text_b", "start", "last", "anchor", "data"])
 
-    joined = _join_split(texts, places, ["text_a", "text_b"])
+    joined = join_split(texts, places, ["text_a", "text_b"])
     return joined.select("text_a", "text_b", "text", "start", "last", "anchor").mapInPandas(cut, PLACE + ", data binary")
 
 
@@ -128,7 +128,7 @@ def _rank_blocks(runs: DataFrame, length: int, size: int) -> DataFrame:
     return columns.mapInPandas(rank, PLACE + ", run int, core long, whole long")
 
 
-def _join_split(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def join_split(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on all ``keys`` as one value.
 
     The right side was grouped by the same keys.  A key of its own makes Spark
@@ -146,7 +146,7 @@ def _sift(ranked: DataFrame, row: Column, keep: list[str]) -> tuple[DataFrame, D
     wholes = ranked.withColumn("row", row).groupBy("core", "whole").agg(
         F.min("row").alias("low"), F.max("row").alias("high"), *(F.first(c).alias(c) for c in keep)
     )
-    repeated = _join_split(ranked, wholes.where("low != high").select("core", "whole"), ["core", "whole"], "left_semi")
+    repeated = join_split(ranked, wholes.where("low != high").select("core", "whole"), ["core", "whole"], "left_semi")
     shared = wholes.groupBy("core").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low != high")
     return repeated, wholes.join(shared.select("core"), "core", "left_semi").select(*keep)
 
@@ -183,6 +183,16 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     return once.groupBy("text_a", "text_b").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
 
+def left_over(data: bytes, first: np.ndarray, last: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The bytes outside all spans, and the spans joined where they touch or overlap."""
+    order = np.argsort(first)
+    first, last = first[order], np.maximum.accumulate(last[order])
+    gap = np.flatnonzero(first[1:] > last[:-1])
+    first, last = first[np.append(0, gap + 1)], last[np.append(gap, len(last) - 1)]
+    parts = zip([0, *last.tolist()], [*first.tolist(), len(data)])
+    return b"".join(data[a:b] for a, b in parts), first, last
+
+
 def remove_repeated(docs: DataFrame, length: int = 400, text: str = "text") -> DataFrame:
     """Add what is left of every text without strings of ``length`` bytes that also start elsewhere.
 
@@ -206,15 +216,10 @@ def remove_repeated(docs: DataFrame, length: int = 400, text: str = "text") -> D
             if first is None:
                 rows.append((data, [], []))
                 continue
-            order = np.argsort(first)
-            first, last = first[order], np.maximum.accumulate(last[order])
-            gap = np.flatnonzero(first[1:] > last[:-1])
-            first, last = first[np.append(0, gap + 1)], last[np.append(gap, len(last) - 1)]
-            parts = zip([0, *last.tolist()], [*first.tolist(), len(data)])
-            rows.append((b"".join(data[a:b] for a, b in parts), first, last))
+            rows.append(left_over(data, first, last))
         return pd.DataFrame(rows, columns=["kept", "starts", "ends"])
 
-    rest = _join_split(docs.select(F.struct("*").alias("row"), *names), spans, ["text_a", "text_b"], "left")
+    rest = join_split(docs.select(F.struct("*").alias("row"), *names), spans, ["text_a", "text_b"], "left")
     done = rest.select("row", cut(F.col("row")[text], "starts", "ends").alias("cut"))
     return done.select(
         "row.*",
@@ -222,13 +227,3 @@ def remove_repeated(docs: DataFrame, length: int = 400, text: str = "text") -> D
         F.col("cut.starts").alias("removed_starts"),
         F.col("cut.ends").alias("removed_ends"),
     )
-
-
-def whole_characters(kept: Column) -> Column:
-    """Bytes that a cut left over as text, without the characters it split."""
-
-    @F.pandas_udf("string")
-    def decode(parts: pd.Series) -> pd.Series:
-        return parts.map(lambda data: bytes(data).decode("utf-8", "ignore"))
-
-    return decode(kept)

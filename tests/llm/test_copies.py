@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from driftwood.llm import near_duplicates, repeated_text
+from driftwood.llm import near_duplicates, repeated_passages, repeated_text
 
 
 def words(seed, n):
@@ -74,3 +74,20 @@ def test_removal_equals_brute_force(spark, length):
         assert bytes(row.kept) == bytes(b for i, b in enumerate(text) if i not in gone)
         assert len(row.removed_starts) == sum(i in gone and i - 1 not in gone for i in range(len(text)))
         assert row.start == "x"
+
+
+def test_passages_of_over_50_words_go_however_short(spark):
+    short = " ".join("abcdefghij"[i % 10] + str(i % 7) for i in range(51))
+    nearly = " ".join(f"n{i}" for i in range(50))
+    wordless = "".join(words(97, 90))[:400]
+    own = [" ".join(words(seed, 80)) for seed in range(8)]
+    texts = [
+        f"{own[0]} {short} {own[1]}", f"{own[2]}é\u00a0{short.replace(' ', chr(10), 9)} {own[3]}",
+        f"{own[4]} {nearly} {own[5]}", f"{own[6]} {nearly} {own[7]}", f"six {wordless} two", f"four {wordless} one", "", None,
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in repeated_passages.remove_passages(docs).collect()}
+    assert got == {
+        0: f"{own[0]}  {own[1]}", 1: f"{own[2]}é\u00a0 {own[3]}", 2: texts[2], 3: texts[3],
+        4: "sixtwo", 5: "fourone", 6: "", 7: None,
+    }
