@@ -31,7 +31,7 @@ SPACES = " \t\n\v\f\r"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
 #: Share of a group that the estimate rests on.
 TIGHTEST = 0.75
-#: Groups of fewer texts are judged with the rest of their language, or with all texts.
+#: Groups of fewer texts are judged by the norm of their whole language, or of all texts.
 LEAST_GROUP = 200
 #: Least standard deviation of each statistic; most texts have no symbols or repeats at all.
 FLOOR = 0.25
@@ -162,17 +162,28 @@ def robust_distances(rows: DataFrame, team: str, statistics: list[str], folder:
 
 
 def _teams(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Add ``team``: the values of ``by``, fewer of them where a group is small."""
-    rows = rows.withColumn("team", F.lit(""))
+    """Add ``team``, the values of ``by``, fewer of them where a group is small, and ``circles``, the names of all groups around a row."""
+    rows = rows.withColumn("team", F.lit("")).withColumn("circles", F.array(F.lit("")))
     for level in range(1, len(by) + 1):
         name = F.concat_ws("\x01", *(F.coalesce(F.col(c).cast("string"), F.lit("\x02")) for c in by[:level]))
         rows = rows.withColumn("named", name)
         large = rows.groupBy("named").count().where(F.col("count") >= LEAST_GROUP).select("named", F.lit(True).alias("large"))
         rows = rows.join(large, "named", "left").withColumn("team", F.when(F.col("large"), F.col("named")).otherwise(F.col("team")))
-        rows = rows.drop("named", "large")
+        rows = rows.withColumn("circles", F.array_append("circles", F.col("named"))).drop("named", "large")
     return rows
 
 
+def _members(rows: DataFrame, folder: str) -> DataFrame:
+    """Every row once for each team around it, as ``circle``; ``own`` marks the team that judges it.
+
+    A wide team's norm thus rests on all its texts, also on those that teams of their own judge.
+    """
+    rows.select("team").distinct().write.parquet(f"{folder}/teams")
+    teams = rows.sparkSession.read.parquet(f"{folder}/teams").withColumnRenamed("team", "circle")
+    around = rows.withColumn("circle", F.explode("circles")).drop("circles")
+    return around.join(teams, "circle", "left_semi").withColumn("own", F.col("circle") == F.col("team")).drop("team")
+
+
 def judge(docs: DataFrame, keys: list[str], by: list[str], share: float = 0.9999, text: str = "text") -> DataFrame:
     """Counts and verdict for every whole text.
 
@@ -198,7 +209,8 @@ def judge(docs: DataFrame, keys: list[str], by: list[str], share: float = 0.9999
     measured = spark.read.parquet(f"{folder}/counts")
     passed = _teams(measured.where(~F.col("base_failed")).withColumns(transformed()), groups)
     passed.write.parquet(f"{folder}/passed")
-    judged = robust_distances(spark.read.parquet(f"{folder}/passed"), "team", list(transformed()), folder)
+    _members(spark.read.parquet(f"{folder}/passed"), folder).write.parquet(f"{folder}/members")
+    judged = robust_distances(spark.read.parquet(f"{folder}/members"), "circle", list(transformed()), folder).where("own")
     result = [*(F.col(n).alias(k) for n, k in zip(names, keys)), *COUNTS, "base_failed", "distance"]
     rest = measured.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     limit = chi_square(share, len(transformed()))

@@ -57,6 +57,17 @@ def test_rules_keep_usual_texts_and_drop_odd_ones(spark):
     assert [got[i].base_failed for i in range(120, 125)] == [False, True, True, True, True]
 
 
+def test_small_groups_are_judged_by_all_texts_around_them(spark):
+    draw = random.Random(4)
+    usual = lambda: " ".join(f"{draw.choice(PLAIN)}{draw.randrange(99)}" for _ in range(80))
+    junk = lambda: " ".join(f"$%{draw.randrange(999)}|<>&*" for _ in range(80))
+    texts = [(usual(), "en", "large") for _ in range(quality_rules.LEAST_GROUP)]
+    texts += [(junk(), "en", "rare"), (junk(), "en", "rare"), (junk(), None, None), (usual(), "en", "rare"), (usual(), None, "large")]
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    got = {r.doc_id - quality_rules.LEAST_GROUP: r.kept for r in quality_rules.judge(rows, ["doc_id"], ["lang", "source"]).collect()}
+    assert len(got) == len(texts) and [got[i] for i in range(5)] == [False, False, False, True, True]
+
+
 @pytest.mark.parametrize("tail", ["", "</body></html>"])
 def test_main_text(spark, tail):
     article = ["Storks &amp; herons of the eastern marsh return each year, as the keepers note.", "They nest in  old\nwillows, and leave again when the first cold nights arrive."]
