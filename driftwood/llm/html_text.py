@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: Elements whose text a reader never sees as text.
 UNSEEN = set("script style noscript template head title svg canvas iframe object select option textarea button".split())
+#: Elements that can stand in a head; others end it, as its end tag may be left out.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = set(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -57,7 +59,15 @@ class _Blocks(HTMLParser):
         self.text: list[str] = []
         self.unseen = self.links = self.linked = self.number = 0
 
+    def end_head(self, within: bool = False) -> None:
+        """Leave an open head, if nothing is open in it or else if ``within``."""
+        at = next((i for i, (tag, *_) in enumerate(self.open) if tag == "head"), None)
+        if at is not None and (within or at == len(self.open) - 1):
+            self.leave(at)
+
     def handle_starttag(self, tag, attrs):
+        if self.unseen and tag not in IN_HEAD:
+            self.end_head(within=tag == "body")
         if tag in BLOCKS:
             self.end_block()
             inner = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] in BLOCKS), None)
@@ -93,6 +103,8 @@ class _Blocks(HTMLParser):
         del self.open[at:]
 
     def handle_data(self, data):
+        if self.unseen and data.strip():
+            self.end_head()
         if not self.unseen:
             self.text.append(data)
             self.linked += len(data) * bool(self.links)

@@ -79,3 +79,14 @@ def test_main_text(spark, tail):
     rows = spark.createDataFrame([(1, page), (2, None), (3, "")], "id int, html string")
     got = {r.id: r.text for r in rows.select("id", html_text.extract(F.col("html")).alias("text")).collect()}
     assert got == {1: "\n".join(re.sub(r"\s+", " ", a).replace("&amp;", "&") for a in article), 2: "", 3: ""}
+
+
+STORY = "The keepers of the marsh count the herons every spring, and write down where each pair nests. " * 3
+
+
+@pytest.mark.parametrize("start", ["<body>", "", "<noscript><link href=a><body>", "<script>var a;</script><div>"])
+def test_head_without_end_tag(start):
+    page = f"<!doctype html><html><head><meta charset=utf-8><title>Marsh</title>{start}<p>{STORY}</p>"
+    assert html_text.main_text(page) == STORY.strip()
+    assert html_text.main_text(f"<head><title>Marsh</title> {STORY}") == STORY.strip()
+    assert html_text.main_text(f"<head><noscript><p>{STORY}</p></noscript></head><p>{STORY}</p>") == STORY.strip()
