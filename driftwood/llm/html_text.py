@@ -77,6 +77,8 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
+        if tag in ("html", "body"):
+            attrs = []  # what marks the whole page tells no block from another
         hints = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         odds = AROUND.get(tag, 0.0) - 5.0 * bool(AGAINST.search(hints)) + 1.0 * bool(FOR.search(hints))
         if any(k == "hidden" or k == "style" and "display:none" in (v or "").replace(" ", "") for k, v in attrs):

@@ -90,3 +90,9 @@ def test_head_without_end_tag(start):
     assert html_text.main_text(page) == STORY.strip()
     assert html_text.main_text(f"<head><title>Marsh</title> {STORY}") == STORY.strip()
     assert html_text.main_text(f"<head><noscript><p>{STORY}</p></noscript></head><p>{STORY}</p>") == STORY.strip()
+
+
+@pytest.mark.parametrize("mark", ["class='has-sidebar'", "class='no-sidebar'", "id=widget role=dialog", "style='display:none'"])
+def test_marks_of_the_whole_page_do_not_count(mark):
+    page = f"<html {mark}><head><title>Marsh</title></head><body {mark}><div class=entry><p>{STORY}</p></div></body></html>"
+    assert html_text.main_text(page) == STORY.strip()
