@@ -43,7 +43,9 @@ AGAINST = re.compile(
     r"complementary|contentinfo|navigation|dialog|search|hidden)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-FOR = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main|body|text)(?:$|[\s_-])", re.IGNORECASE)
+FOR = re.compile(r"(?:^|[\s_-])(?:article|blog|content|post|entry|story|main|body|text)(?:$|[\s_-])", re.IGNORECASE)
+#: Names that tell what stands in or beside an element, not what it is.
+LAYOUT = re.compile(r"(?<![^\s_-])(?:(?:has|no|with|without)[_-]|content-sidebar)\S*", re.IGNORECASE)
 #: Strength of the tie between blocks with the same parent; each step up the tree weakens it.
 TIE = 1.5
 UNIT = 1000  # flow is counted in thousandths
@@ -55,6 +57,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, float]] = []  # element, number, log odds from it
+        self.lasting: dict[int, float] = {}  # by number, odds that hold for elements of the same kind inside too
         self.blocks: list[tuple[str, float, tuple[int, ...]]] = []
         self.text: list[str] = []
         self.unseen = self.links = self.linked = self.number = 0
@@ -79,11 +82,16 @@ class _Blocks(HTMLParser):
             return
         if tag in ("html", "body"):
             attrs = []  # what marks the whole page tells no block from another
-        hints = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        hints = LAYOUT.sub("", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")))
         odds = AROUND.get(tag, 0.0) - 5.0 * bool(AGAINST.search(hints)) + 1.0 * bool(FOR.search(hints))
         if any(k == "hidden" or k == "style" and "display:none" in (v or "").replace(" ", "") for k, v in attrs):
             odds -= 10.0
         self.number += 1
+        # A list of names such as "post tag-birds" may be that of an article, so it marks nothing further in.
+        mixed = any(FOR.search(name) and not AGAINST.search(name) for name in hints.split())
+        around = self.lasting.get(next((n for t, n, _ in reversed(self.open) if t == tag), 0), math.inf)
+        if around < math.inf or odds < AROUND.get(tag, 0.0) - 5.0 * mixed:
+            odds = self.lasting[self.number] = min(odds, around)
         self.open.append((tag, self.number, odds))
         self.unseen += tag in UNSEEN
         self.links += tag == "a"

@@ -96,3 +96,15 @@ def test_head_without_end_tag(start):
 def test_marks_of_the_whole_page_do_not_count(mark):
     page = f"<html {mark}><head><title>Marsh</title></head><body {mark}><div class=entry><p>{STORY}</p></div></body></html>"
     assert html_text.main_text(page) == STORY.strip()
+
+
+@pytest.mark.parametrize("mark", ["comments", "comment-body", "sidebar", "notice", "advert"])
+def test_marks_hold_through_plain_elements_inside(mark):
+    aside = "I saw two of them by the old mill last week, and they did not mind the dog at all."
+    page = f"<body><div><p>{STORY}</p></div><div class='{mark}'><div><div class=text><p>{aside}</p></div></div></div></body>"
+    assert html_text.main_text(page) == STORY.strip()
+
+
+@pytest.mark.parametrize("mark", ["wrap has-sidebar", "content-sidebar-wrap", "post tag-birds", "widget Blog"])
+def test_articles_stay_in_elements_named_for_their_layout(mark):
+    assert html_text.main_text(f"<body><div class='{mark}'><div><p>{STORY}</p></div></div></body>") == STORY.strip()
