@@ -34,6 +34,9 @@ PRE_SPLIT = regex.compile(
 )
 #: A text may be cut between a visible character and a space without changing its tokens.
 CUT = regex.compile(r"(?<=\S)(?= )")
+#: White space of this many characters is cut out before a text is split into words.
+LONG_SPACE = 100_000
+LONG_RUN = regex.compile(rf"\p{{White_Space}}{{{LONG_SPACE},}}+")
 #: Encoded chunks that a task remembers before it starts afresh; bounds its memory only.
 REMEMBERED = 700_000
 NEVER = 1 << 60
@@ -222,19 +225,48 @@ def coder(tokenizer_json: str) -> TextCoder:
     return TextCoder(tokenizer_json)
 
 
-@lru_cache(maxsize=2)
-def library_coder(tokenizer_json: str) -> tiktoken.Encoding:
+class LibraryCoder:
     """The same vocabulary in a compiled library, for operators that only need the ids.
 
-    The library takes a token's id as its rank, so ids must rise in merge order.
+    The library takes a token's id as its rank, so ids must rise in merge
+    order.  Its split pattern fails on very long white space; such a run is
+    one word but for its last character, and is cut out and merged as one.
     """
-    built = TextCoder(tokenizer_json)
-    made = [token for token in built.automaton.tokens.values() if len(built.labels[token]) > 1]
-    if made != sorted(made):
-        raise ValueError("this vocabulary's ids do not follow its merge order")
-    return tiktoken.Encoding(
-        "vocabulary", pat_str=PRE_SPLIT.pattern, mergeable_ranks=built.automaton.tokens, special_tokens=built.special
-    )
+
+    def __init__(self, tokenizer_json: str):
+        built = TextCoder(tokenizer_json)
+        tokens = built.automaton.tokens
+        made = [token for token in tokens.values() if len(built.labels[token]) > 1]
+        if made != sorted(made):
+            raise ValueError("this vocabulary's ids do not follow its merge order")
+        self.labels, self.special, self.specials = built.labels, built.special, built.specials
+        self.sizes = np.array(list(map(len, self.labels)))
+        self.split = tiktoken.Encoding("words", pat_str=PRE_SPLIT.pattern, mergeable_ranks=tokens, special_tokens={})
+        self.whole = tiktoken.Encoding("word", pat_str="(?s:.+)", mergeable_ranks=tokens, special_tokens={})
+
+    def encode(self, text: str, special: bool = True) -> np.ndarray:
+        """Ids of a whole text; with ``special``, a special token's own string becomes that token."""
+        if special and any(name in text for name in self.special):
+            parts = [[self.special[p]] if p in self.special else self.encode(p, False) for p in self.specials.split(text)]
+            return np.concatenate(parts).astype(np.uint32)
+        if len(text) < LONG_SPACE:
+            return self.split.encode_to_numpy(text, disallowed_special=())
+        parts, start = [], 0
+        for run in LONG_RUN.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts += [self.encode_part(self.split, text[start : run.start()]), self.encode_part(self.whole, text[run.start() : end])]
+            start = end
+        return np.concatenate([*parts, self.encode_part(self.split, text[start:])])
+
+    @staticmethod
+    def encode_part(library: tiktoken.Encoding, part: str) -> np.ndarray:
+        return library.encode_to_numpy(part, disallowed_special=())
+
+
+@lru_cache(maxsize=2)
+def library_coder(tokenizer_json: str) -> LibraryCoder:
+    """The library's coder of a vocabulary, set up once per Python process."""
+    return LibraryCoder(tokenizer_json)
 
 
 def load_tokenizer(spark: SparkSession, path: str, build: Callable = coder) -> Callable:

@@ -45,7 +45,7 @@ def token_pieces(
         for batch in batches:
             rows = []
             for row, value in enumerate(batch[text]):
-                ids = np.array([*encoder.encode(value or "", allowed_special="all"), end_id], "<u4")
+                ids = np.append(encoder.encode(value or ""), end_id).astype("<u4")
                 starts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity)]
                 for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     rows.append((row, piece, start, end - start, ids[start:end].tobytes()))

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.llm import (
+    alignment,
     bpe,
     hamming,
     html_text,
     near_duplicates,
     packing,
+    piece_bpe,
     quality_model,
     quality_rules,
     repeated_text,
@@ -62,6 +64,31 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    coded = docs.select("doc_id", piece_bpe.round_trip(spark, piece_file(), F.col("text")).alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its links are in all of them."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    documents, postings = alignment.index_documents(docs, tokenizer_file(), piece_file(), ["doc_id"], keep=digest)
+    scored = alignment.link_scores(documents, postings)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
 def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document keeps once strings of 400 bytes that occur elsewhere too are cut out."""
     done = repeated_text.remove_repeated(read_table(spark, data_dir, "documents", ["doc_id", "text"]))

@@ -72,15 +72,13 @@ def section_tokens(
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, pattern = load(), re.compile(border)
-        sizes = np.array([len(encoder.decode_single_token_bytes(t)) for t in range(encoder.n_vocab)])
         for batch in batches:
             found = []
             for row, value in enumerate(batch[text]):
                 value = value or ""
                 inner = [m.end() for m in pattern.finditer(value) if 0 < m.end() < len(value)]
                 borders = np.array([0, *inner, len(value)])
-                ids = encoder.encode(value, allowed_special="all")
-                starts, ends = token_ends(sizes[ids] if ids else np.zeros(0, int), value.encode())
+                starts, ends = token_ends(encoder.sizes[encoder.encode(value)], value.encode())
                 tokens = np.bincount(attribute(starts, ends, borders, rule), minlength=len(borders) - 1)
                 found.append((np.full(len(tokens), row), np.arange(len(tokens)), borders[:-1], borders[1:], tokens))
             if found:

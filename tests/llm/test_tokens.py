@@ -83,3 +83,18 @@ def test_packing_an_empty_table(docs):
 
 def test_tokenizer_folder_is_set():
     assert os.path.exists(tokenizer_file())
+
+
+def test_very_long_white_space(library):
+    coder = bpe.library_coder(open(tokenizer_file(), encoding="utf-8").read())
+    text = "a" + "\n" * 1_100_000 + " b" + " " * 1_100_000
+    ids = coder.encode(text)
+    assert b"".join(map(coder.labels.__getitem__, ids.tolist())).decode() == text
+
+
+def test_white_space_runs_equal_the_library(library, monkeypatch):
+    monkeypatch.setattr(bpe, "LONG_SPACE", 4)
+    monkeypatch.setattr(bpe, "LONG_RUN", bpe.regex.compile(r"\p{White_Space}{4,}+"))
+    coder = bpe.library_coder(open(tokenizer_file(), encoding="utf-8").read())
+    for text in ("a" + " " * 9 + "b", " \n" * 9 + "b<|endoftext|>" + " " * 8 + "<|endoftext|>x", "a\t\t\t\t\t\t1" + " " * 5 + "!", " " * 7):
+        assert coder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
