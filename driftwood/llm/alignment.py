@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from driftwood.llm import bpe, piece_bpe
+from driftwood.llm.blocks import BLOCK_ROWS, blocks
 from driftwood.storage import new_work_dir
 
 #: A container holds at most so many documents, and is closed at so many characters.
@@ -85,7 +86,7 @@ class Aligner:
         self.found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def full(self) -> bool:
-        return self.docs > CONTAINER_DOCS - piece_bpe.BLOCK_ROWS or self.chars >= CONTAINER_CHARS
+        return self.docs > CONTAINER_DOCS - BLOCK_ROWS or self.chars >= CONTAINER_CHARS
 
     def add(self, texts: list[str]) -> pd.DataFrame:
         """Figures and groups of each text; its pairs are kept for :meth:`postings`."""
@@ -186,7 +187,7 @@ def index_documents(
 
         for batch in batches:
             done = 0
-            for block in piece_bpe.blocks(batch["text"].tolist()):
+            for block in blocks(batch["text"]):
                 own = batch[names].iloc[done : done + len(block)].reset_index(drop=True)
                 yield complete(pd.concat([own, aligner.add(block)], axis=1))
                 done += len(block)

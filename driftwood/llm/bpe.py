@@ -27,6 +27,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from driftwood.llm.blocks import blocks
+
 #: How the byte-level vocabulary splits a text before merging.
 PRE_SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -38,7 +40,7 @@ CUT = regex.compile(r"(?<=\S)(?= )")
 LONG_SPACE = 100_000
 LONG_RUN = regex.compile(rf"\p{{White_Space}}{{{LONG_SPACE},}}+")
 #: Encoded chunks that a task remembers before it starts afresh; bounds its memory only.
-REMEMBERED = 700_000
+REMEMBERED = 100_000
 NEVER = 1 << 60
 
 
@@ -276,6 +278,21 @@ def load_tokenizer(spark: SparkSession, path: str, build: Callable = coder) -> C
     return lambda: build(sent.value)
 
 
+def round_trip(spark: SparkSession, path: str, text: Column) -> Column:
+    """``ids`` of each whole text as in :func:`encode_text`, and ``decoded``, the text they spell, by one coder."""
+    load = load_tokenizer(spark, path)
+
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = load()
+        for texts in batches:
+            for block in blocks(texts):
+                ids = list(map(own.encode, block))
+                yield pd.DataFrame({"ids": ids, "decoded": list(map(own.decode, ids))})
+
+    both.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    return F.pandas_udf(both, "ids binary, decoded string")(F.coalesce(text, F.lit("")))
+
+
 def encode_text(spark: SparkSession, path: str, text: Column) -> Column:
     """Packed token ids of ``text``, encoded whole, without added special tokens.
 

@@ -32,9 +32,16 @@ BLOCKS = set(
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Log odds of content that an element around a block adds.
 AROUND = {
-    "nav": -6.0, "footer": -6.0, "aside": -6.0, "form": -6.0, "menu": -6.0, "dialog": -6.0, "search": -6.0, "header": -3.0,
+    "nav": -6.0, "footer": -6.0, "aside": -6.0, "menu": -6.0, "dialog": -6.0, "search": -6.0, "header": -3.0,
     "article": 3.0, "main": 2.0, "p": 0.5, "pre": 0.5, "blockquote": 0.5,
 }
+#: Log odds that a form adds, unless it holds parts of a page or many words per field: some sites wrap whole pages in one.
+IN_FORM = -6.0
+PAGE_PARTS = set("article main nav header footer aside".split())
+WORDS_PER_FIELD = 50
+FIELDS = set("input select textarea button".split())
+#: Elements nested deeper than this are read as neighbours, as browsers do.
+DEEPEST = 512
 #: Words in class, id or role that speak against content, and for it.
 AGAINST = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|"
@@ -61,6 +68,9 @@ class _Blocks(HTMLParser):
         self.blocks: list[tuple[str, float, tuple[int, ...]]] = []
         self.text: list[str] = []
         self.unseen = self.links = self.linked = self.number = 0
+        self.form = -1  # number of the open form
+        self.forms: list[dict] = []
+        self.in_form: list[int] = []  # by block
 
     def end_head(self, within: bool = False) -> None:
         """Leave an open head, if nothing is open in it or else if ``within``."""
@@ -78,8 +88,16 @@ class _Blocks(HTMLParser):
                 self.leave(inner)
         elif tag == "br":
             self.text.append(" ")
+        if tag == "form" and self.form < 0:
+            self.form = len(self.forms)
+            self.forms.append({"fields": 0, "words": 0, "page": False})
+        elif self.form >= 0:
+            self.forms[self.form]["fields"] += tag in FIELDS and ("type", "hidden") not in attrs
+            self.forms[self.form]["page"] |= tag in PAGE_PARTS
         if tag in VOID:
             return
+        if len(self.open) >= DEEPEST:
+            self.leave(DEEPEST - 1)
         if tag in ("html", "body"):
             attrs = []  # what marks the whole page tells no block from another
         hints = LAYOUT.sub("", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")))
@@ -110,6 +128,8 @@ class _Blocks(HTMLParser):
         for tag, _, _ in self.open[at:]:
             self.unseen -= tag in UNSEEN
             self.links -= tag == "a"
+            if tag == "form":
+                self.form = -1
         del self.open[at:]
 
     def handle_data(self, data):
@@ -127,9 +147,18 @@ class _Blocks(HTMLParser):
             kinds = {tag: value for tag, _, value in self.open}  # an element counts once, however deep it is nested
             odds += sum(kinds.values()) + 2.0 * bool(kinds.keys() & {"h1", "h2", "h3"})
             self.blocks.append((text, odds, tuple(n for tag, n, _ in self.open if tag in BLOCKS)))
+            self.in_form.append(self.form)
+            if self.form >= 0:
+                self.forms[self.form]["words"] += text.count(" ") + 1
         self.text, self.linked = [], 0
 
 
+    def odds(self) -> list[float]:
+        """Log odds of every block, with those of the form around it."""
+        against = [not f["page"] and f["words"] < WORDS_PER_FIELD * max(f["fields"], 1) for f in self.forms]
+        return [odds + IN_FORM * (form >= 0 and against[form]) for (_, odds, _), form in zip(self.blocks, self.in_form)]
+
+
 def steps_apart(a: tuple[int, ...], b: tuple[int, ...]) -> int:
     """Steps up from two blocks to the nearest element around both."""
     shared = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
@@ -196,7 +225,7 @@ def main_text(html: str | None) -> str:
             near.add(last[path[:-1]])
         last[path[:-1]] = i
         ties += [(j, i, TIE / steps_apart(blocks[j][2], path) ** 2 if blocks[j][2] != path else TIE) for j in near]
-    kept = content_side([odds for _, odds, _ in blocks], ties)
+    kept = content_side(parser.odds(), ties)
     return "\n".join(text for (text, _, _), content in zip(blocks, kept) if content)
 
 

@@ -23,12 +23,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from driftwood.llm.blocks import blocks
+
 SPACE = "▁"
 #: Rank of a pair that no piece spells.
 NEVER = np.iinfo(np.int32).max
-#: Characters and texts that are encoded together; they bound a task's memory, not the texts.
-BLOCK_CHARS = 2_000_000
-BLOCK_ROWS = 4096
 
 
 def runs(lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -238,18 +237,6 @@ def coder(model: bytes) -> PieceCoder:
     return PieceCoder(model)
 
 
-def blocks(texts: list[str], chars: int = BLOCK_CHARS, rows: int = BLOCK_ROWS) -> Iterator[list[str]]:
-    """Cut a list of texts into stretches of at most ``chars`` characters and ``rows`` texts; longer texts stand alone."""
-    start = size = 0
-    for end, text in enumerate(texts):
-        if end > start and (size + len(text) > chars or end - start >= rows):
-            yield texts[start:end]
-            start, size = end, 0
-        size += len(text)
-    if texts:
-        yield texts[start:]
-
-
 def round_trip(spark: SparkSession, path: str, text: Column) -> Column:
     """``ids`` (array of int) of each whole text, and ``decoded``, the text they spell.
 
@@ -262,7 +249,8 @@ def round_trip(spark: SparkSession, path: str, text: Column) -> Column:
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = coder(sent.value)
         for texts in batches:
-            ids = [i for block in blocks(texts.tolist()) for i in own.encode(block)]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(list(map(own.decode, ids)), dtype=object)})
+            for block in blocks(texts):
+                ids = own.encode(block)
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": list(map(own.decode, ids))})
 
     return both(F.coalesce(text, F.lit("")))

@@ -28,13 +28,17 @@ from driftwood.storage import new_work_dir
 #: Characters that mark up or pad a text rather than tell something.
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks", "n_lines")
 #: Share of a group that the estimate rests on.
 TIGHTEST = 0.75
 #: Groups of fewer texts are judged by the norm of their whole language, or of all texts.
 LEAST_GROUP = 200
-#: Least standard deviation of each statistic; most texts have no symbols or repeats at all.
-FLOOR = 0.25
+#: Added to each variance, so that a statistic without any spread has an inverse too.
+RIDGE = 1e-4
+#: Words of usual prose that each text is mixed with, so that short texts vary little more than long ones.
+MIXED_IN = 100
+#: Characters, capitals, ASCII marks and lines per word of that prose.
+USUAL = {"word_chars": 5.0, "n_capitals": 0.08, "n_marks": 0.15, "n_lines": 0.025}
 #: Ranges of squared distance per doubling.
 FINENESS = 16
 
@@ -54,8 +58,10 @@ class Measures:
         starts, ends = edges[::2], edges[1::2]
         chars = len(text) - sum(map(text.count, SPACES))
         lines = [line for line in text.split("\n") if line.strip(SPACES)]
-        capitals = int(np.count_nonzero((data >= 65) & (data <= 90)))
-        return (len(starts), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), self.repeated(data, starts, ends), capitals)
+        capitals, letters = ((data >= 65) & (data <= 90)).sum(), ((data | 32) >= 97) & ((data | 32) <= 122)
+        marks = ((data > 32) & (data < 127) & ~letters & ~((data >= 48) & (data <= 57))).sum()
+        repeated = self.repeated(data, starts, ends)
+        return len(starts), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated, int(capitals), int(marks), len(lines)
 
     def repeated(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> int:
         """Words within three-word windows that the text has more than once."""
@@ -75,19 +81,9 @@ def chi_square(share: float, degrees: int) -> float:
 
 
 def transformed() -> dict[str, Column]:
-    """Transformed statistics; shares are taken as logarithms above a base, under which they hardly matter.
-
-    A line or two said again is common in good short texts, so repeats have the higher base.
-    """
-    words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
-    share = lambda part, whole, base=0.05: F.log(part / whole + base)
-    return {
-        "word_length": 2 * F.log(chars / words),
-        "symbols": share(F.col("n_symbols"), words),
-        "repeats": share(F.col("n_repeat_words"), words, 0.3),
-        "same_lines": share(5 * F.col("n_dup_lines"), words, 0.3),
-        "capitals": share(F.col("n_capitals"), chars),
-    }
+    """Logarithms of what a text has per word, which vary smoothly in prose of any kind."""
+    words = F.col("n_words") + MIXED_IN
+    return {f"log_{name}": F.log((F.col(name) + MIXED_IN * usual) / words) for name, usual in USUAL.items()}
 
 
 def _solve(moments: DataFrame, names: list[str]) -> DataFrame:
@@ -102,7 +98,7 @@ def _solve(moments: DataFrame, names: list[str]) -> DataFrame:
                 spread = np.zeros((len(names), len(names)))
                 for (i, j), value in zip(pairs, row.products):
                     spread[i, j] = spread[j, i] = value / row.n - mean[i] * mean[j]
-                spread += FLOOR**2 * np.eye(len(names))
+                spread += RIDGE * np.eye(len(names))
                 rows.append((row.team, mean.tolist(), np.linalg.inv(spread).ravel().tolist(), float(np.linalg.slogdet(spread)[1])))
             yield pd.DataFrame(rows, columns=["team", "mean", "inverse", "log_det"])
 
@@ -113,7 +109,8 @@ def robust_distances(rows: DataFrame, team: str, statistics: list[str], folder:
     """Add ``distance``: squared Mahalanobis distance from the robust centre of the row's ``team``.
 
     Distances are scaled so that a team's median is that of a chi-square
-    distribution.  Steps are repeated until no team's determinant falls.
+    distribution.  A team's steps end when its determinant falls no further;
+    its best estimate stays.
     """
     spark, size = rows.sparkSession, len(statistics)
     pairs = list(combinations_with_replacement(statistics, 2))
@@ -140,25 +137,26 @@ def robust_distances(rows: DataFrame, team: str, statistics: list[str], folder:
     # Start from the middle of each statistic and the spread of its middle half.
     middle = rows.groupBy(F.col(team).alias("team")).agg(*(F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, c in enumerate(statistics)))
     start = [F.col(f"q{i}")[1] for i in range(size)]
-    width = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + FLOOR**2 for i in range(size)]
+    width = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + RIDGE for i in range(size)]
     diagonal = F.array(*(1 / width[i] if i == j else F.lit(0.0) for i in range(size) for j in range(size)))
-    fits = kept(middle.select("team", F.array(*start).alias("mean"), diagonal.alias("inverse"), F.lit(1e9).alias("log_det")), 0)
+    fits = kept(middle.select("team", F.array(*start).alias("mean"), diagonal.alias("inverse"), F.lit(1e9).alias("log_det"), F.lit(True).alias("falling")), 0)
 
     inwards = Window.partitionBy("team").orderBy("ring")
-    step, falling = 0, True
-    while falling:
+    step = 0
+    while fits.where("falling").limit(1).count():
         step += 1
-        rings = moments(far(fits), "ring").withColumn("inner", F.coalesce(F.sum("n").over(inwards.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        rings = moments(far(fits.where("falling")), "ring").withColumn("inner", F.coalesce(F.sum("n").over(inwards.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         tight = rings.withColumn("all", F.sum("n").over(Window.partitionBy("team"))).where(F.col("inner") < TIGHTEST * F.col("all"))
-        better = kept(_solve(gathered(tight), statistics), step)
-        pace = better.join(fits.select(team, F.col("log_det").alias("before")), team).agg(F.max(F.col("before") - F.col("log_det"))).first()[0]
-        fits, falling = better, pace is not None and pace > 1e-3
+        tried = _solve(gathered(tight), statistics).select("team", F.struct("mean", "inverse", "log_det").alias("new"))
+        old = fits.select(F.col(team).alias("team"), F.struct("mean", "inverse", "log_det").alias("old")).join(tried, "team", "left")
+        better = F.coalesce(F.col("new.log_det") < F.col("old.log_det") - 1e-3, F.lit(False))
+        fits = kept(old.select("team", F.when(better, F.col("new")).otherwise(F.col("old")).alias("fit"), better.alias("falling")).select("team", "fit.*", "falling"), step)
 
     rings = far(fits).groupBy(team, "ring").agg(F.count("*").alias("n"))
     upto = F.sum("n").over(Window.partitionBy(team).orderBy("ring")) / F.sum("n").over(Window.partitionBy(team))
     median = rings.withColumn("upto", upto).where("upto >= 0.5").groupBy(team).agg(F.min("ring").alias("middle"))
     scale = F.pow(F.lit(2.0), (F.col("middle") + 0.5) / FINENESS)
-    return far(fits).join(median, team).withColumn("distance", F.col("distance") / F.greatest(scale / chi_square(0.5, size), F.lit(1.0))).drop("mean", "inverse", "log_det", "ring", "middle")
+    return far(fits).join(median, team).withColumn("distance", F.col("distance") / F.greatest(scale / chi_square(0.5, size), F.lit(1.0))).drop("mean", "inverse", "log_det", "falling", "ring", "middle")
 
 
 def _teams(rows: DataFrame, by: list[str]) -> DataFrame:

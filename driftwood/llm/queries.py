@@ -54,9 +54,8 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    encoded = docs.select("doc_id", bpe.encode_text(spark, tokenizer_file(), F.col("text")).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode_ids(spark, tokenizer_file(), F.col("ids")))
-    return decoded.select(
+    coded = docs.select("doc_id", bpe.round_trip(spark, tokenizer_file(), F.col("text")).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -10,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from driftwood.llm import alignment, piece_bpe
+from driftwood.llm.blocks import BLOCK_ROWS, blocks
 from driftwood.llm.bpe import byte_letters
 from driftwood.llm.queries import piece_file, tokenizer_file
 
@@ -57,8 +58,8 @@ def test_merges_that_open_better_merges_keep_their_order(model):
 
 def test_blocks_keep_every_text_in_order():
     texts = ["a" * n for n in (3, 9, 0, 0, 2, 40, 1)]
-    assert [len(b) for b in piece_bpe.blocks(texts, chars=12, rows=3)] == [3, 2, 1, 1]
-    assert list(piece_bpe.blocks([])) == []
+    assert [len(b) for b in blocks(texts, chars=12, rows=3)] == [3, 2, 1, 1]
+    assert list(blocks([])) == []
 
 
 def plain_links(text, tokenizer, model):
@@ -80,7 +81,7 @@ def plain_links(text, tokenizer, model):
     return [(a[i], b[j]) for i, j in links], ";".join(groups), len(a), len(b)
 
 
-@pytest.mark.parametrize("most", [1 << 16, piece_bpe.BLOCK_ROWS])
+@pytest.mark.parametrize("most", [1 << 16, BLOCK_ROWS])
 def test_alignment_equals_a_plain_count(docs, model, most, monkeypatch):
     monkeypatch.setattr(alignment, "CONTAINER_DOCS", most)
     tokenizer = Tokenizer.from_file(tokenizer_file())

@@ -108,3 +108,53 @@ def test_marks_hold_through_plain_elements_inside(mark):
 @pytest.mark.parametrize("mark", ["wrap has-sidebar", "content-sidebar-wrap", "post tag-birds", "widget Blog"])
 def test_articles_stay_in_elements_named_for_their_layout(mark):
     assert html_text.main_text(f"<body><div class='{mark}'><div><p>{STORY}</p></div></div></body>") == STORY.strip()
+
+
+FIELDS = "<input type=hidden name=state><input name=q><button>Go</button>"
+
+
+@pytest.mark.parametrize("inner", ["<article><p>{}</p></article>", "<div><p>{}</p></div>", "<header>Marsh news</header><div><p>{}</p></div>"])
+def test_a_form_around_the_whole_page_is_no_form(inner):
+    page = f"<body><form action=/>{FIELDS}{inner.format(STORY + STORY)}</form></body>"
+    assert html_text.main_text(page) == (STORY + STORY).strip()
+
+
+def test_texts_of_real_forms_go():
+    form = f"<form><p>Leave your name and we will write to you about every new story from the marsh.</p>{FIELDS}</form>"
+    assert html_text.main_text(f"<body><div><p>{STORY}</p></div>{form}</body>") == STORY.strip()
+
+
+def test_deep_nesting_loses_no_text():
+    page = "<body>" + "".join(f"<div>Pair {i} of the herons nests in the old willow by the mill, as the keepers note." for i in range(3000))
+    assert html_text.main_text(page).count("\n") == 2999
+
+
+def test_groups_are_judged_by_their_own_spread(spark):
+    draw = random.Random(7)
+    marks = lambda n: " ".join(draw.choice(PLAIN) + "," * (draw.random() < n) for _ in range(200))
+    # One source hardly varies in its marks, the other does; the same text is odd only in the first.
+    texts = [(marks(0.15), "even") for _ in range(250)] + [(marks(draw.uniform(0.02, 0.6)), "uneven") for _ in range(250)]
+    odd = marks(0.5)
+    rows = [(i, t, "en", s) for i, (t, s) in enumerate([*texts, (odd, "even"), (odd, "uneven")])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r.kept for r in quality_rules.judge(table, ["doc_id"], ["lang", "source"]).collect()}
+    assert (got[500], got[501]) == (False, True)
+    assert sum(got.values()) >= 480
+
+
+def plain_counts(text):
+    """The counts of a text, word by word."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+
+
+def test_counts_equal_a_plain_count():
+    draw = random.Random(8)
+    counts = quality_rules.Measures()
+    texts = ["", " \n\t", "a", "a b c", "a b c a b c a b", "x\u00a0y \x1c z\n\nx\u00a0y \x1c z\n#|<é漢🙂"]
+    texts += ["".join(draw.choices(["ab", "c", "#", "\n", " ", "  ", "é"], k=90)) for _ in range(200)]
+    for text in texts:
+        assert counts(text)[:5] == plain_counts(text)
