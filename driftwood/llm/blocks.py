@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 #: Characters and texts that are handled together.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 500_000
 BLOCK_ROWS = 4096
 
 

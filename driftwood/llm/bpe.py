@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, SparkSession
@@ -282,15 +283,16 @@ def round_trip(spark: SparkSession, path: str, text: Column) -> Column:
     """``ids`` of each whole text as in :func:`encode_text`, and ``decoded``, the text they spell, by one coder."""
     load = load_tokenizer(spark, path)
 
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids binary, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = load()
         for texts in batches:
-            for block in blocks(texts):
+            for block in blocks(t.as_py() for t in texts):
                 ids = list(map(own.encode, block))
-                yield pd.DataFrame({"ids": ids, "decoded": list(map(own.decode, ids))})
+                columns = pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.string())
+                yield pa.StructArray.from_arrays(columns, ["ids", "decoded"])
 
-    both.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return F.pandas_udf(both, "ids binary, decoded string")(F.coalesce(text, F.lit("")))
+    return both(F.coalesce(text, F.lit("")))
 
 
 def encode_text(spark: SparkSession, path: str, text: Column) -> Column:

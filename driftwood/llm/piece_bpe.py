@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -245,12 +246,13 @@ def round_trip(spark: SparkSession, path: str, text: Column) -> Column:
     with open(path, "rb") as f:
         sent = spark.sparkContext.broadcast(f.read())
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = coder(sent.value)
         for texts in batches:
-            for block in blocks(texts):
+            for block in blocks(t.as_py() for t in texts):
                 ids = own.encode(block)
-                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": list(map(own.decode, ids))})
+                columns = pa.array(ids, pa.list_(pa.int32())), pa.array(map(own.decode, ids), pa.string())
+                yield pa.StructArray.from_arrays(columns, ["ids", "decoded"])
 
     return both(F.coalesce(text, F.lit("")))
