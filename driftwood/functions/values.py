@@ -64,6 +64,12 @@ def decimal_value(c: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
+def scientific_value(c: Column | str) -> Column:
+    """Like :func:`decimal_value`, but the number may have an exponent."""
+    t = _col(c)
+    return F.when(t.rlike(DECIMAL_PATTERN.removesuffix("$") + "([eE][+-]?[0-9]+)?$"), t.try_cast("double"))
+
+
 def parse_event_time(c: Column | str) -> Column:
     """Strict UTC reading of ``yyyy-mm-dd hh:mm:ss[.fff][Z]`` (``T`` allowed).
 

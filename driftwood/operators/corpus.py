@@ -185,6 +185,27 @@ def category_jaccard_summary(scores: DataFrame) -> DataFrame:
     )
 
 
+def category_hierarchy(assignments: DataFrame, share: float = 0.95, min_docs: int = 5) -> DataFrame:
+    """``(category, parent, n_docs, n_shared)``: the smallest category around each category.
+
+    A category contains another if it has more documents and at least
+    ``share`` of the other's.  Of several, the one with the fewest documents is
+    the parent, then the one with the smallest text.  Pairs are formed within a
+    document, from its distinct categories, and counted with partial sums.
+    """
+    held = assignments.filter("category is not null and doc_id is not null").groupBy("doc_id").agg(F.collect_set("category").alias("held"))
+    pairs = held.select("held", F.explode("held").alias("category")).select("category", F.explode("held").alias("parent"))
+    pairs = pairs.groupBy("category", "parent").agg(F.count("*").alias("n_shared"))
+    # A category shares all its documents with itself.
+    sizes = pairs.filter("category = parent").select("category", F.col("n_shared").alias("n_docs"))
+    around = pairs.join(sizes, "category").join(sizes.select(F.col("category").alias("parent"), F.col("n_docs").alias("n_parent")), "parent")
+    # In whole numbers, as 0.95 * 20 is not 19 as a double.
+    enough = F.col("n_shared") * 1000 >= F.col("n_docs") * round(share * 1000)
+    around = around.filter((F.col("n_parent") > F.col("n_docs")) & enough & (F.col("n_docs") >= min_docs))
+    smallest = F.min_by(F.struct("parent", "n_docs", "n_shared"), F.struct("n_parent", "parent"))
+    return around.groupBy("category").agg(smallest.alias("p")).select("category", "p.*")
+
+
 def category_pair_overlap(assignments: DataFrame) -> DataFrame:
     """``(category_a, category_b, n_shared, jaccard)`` for category pairs sharing documents.
 

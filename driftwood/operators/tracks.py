@@ -1,7 +1,7 @@
 """Analytics over typed position reports (see :mod:`driftwood.operators.positions`).
 
 Per-vessel ordered computations (gaps, distances, jumps, status changes,
-sessions, port calls) use :func:`driftwood.operators.common.with_previous`,
+sessions) use :func:`driftwood.operators.common.with_previous`,
 which works in (vessel, hour) slices, so one vessel sending a large share of
 the log is still spread over many tasks.  Aggregations rely on Spark's partial
 (map-side) aggregation.
@@ -223,13 +223,13 @@ def vessel_sessions(reports: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     gap = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
     opens = F.col("prev_event_time").isNull() | (gap > gap_seconds * 1_000_000)
     x = prev.withColumn("_s", F.when(opens, F.col("event_time")))
-    x = _running_max_by_slice(x, "mmsi", "_bucket", "event_time", {"_s": "session_start"})
+    x = running_max_by_slice(x, "mmsi", "_bucket", "event_time", {"_s": "session_start"})
     return x.groupBy("mmsi", "session_start").agg(
         F.max("event_time").alias("session_end"), F.sum("_n").cast("bigint").alias("n_reports")
     )
 
 
-def _running_max_by_slice(x: DataFrame, key: str, slice_col: str, time_col: str, cols: dict) -> DataFrame:
+def running_max_by_slice(x: DataFrame, key: str, slice_col: str, time_col: str, cols: dict) -> DataFrame:
     """For each ``src -> dst`` in ``cols``: the running maximum of ``src`` over the
     key's rows in time order, computed inside (key, slice) and carried across
     slices through a one-row-per-slice table."""
@@ -245,50 +245,42 @@ def _running_max_by_slice(x: DataFrame, key: str, slice_col: str, time_col: str,
     return x.drop(*[p + src for src in cols for p in ("_l", "_c")])
 
 
-def vessel_port_calls(
-    reports: DataFrame,
-    max_speed: float = 0.5,
-    max_gap_seconds: int = 6 * 3600,
-    min_stay_seconds: int = 1800,
-) -> DataFrame:
-    """Port calls: ``(mmsi, arrival, departure, longitude, latitude, n_reports)``.
+def traffic_density_grid(reports: DataFrame, max_step_seconds: int = 3600) -> DataFrame:
+    """``(cell_x, cell_y, n_positions, n_vessels, vessel_hours)`` per cell of 0.1 by 0.1 degrees.
 
-    A vessel is at berth while its reports say moored (status 5) or show a speed
-    of at most ``max_speed`` knots.  A stay is a maximal run of such reports in
-    time order, broken by a moving report or a silence above
-    ``max_gap_seconds``; stays shorter than ``min_stay_seconds`` are dropped.
-    The place is the mean position of the stay.
+    The time from a vessel's position to its next one counts in the earlier
+    one's cell; steps above ``max_step_seconds`` are silences and add nothing.
+    Cells are cut from the coordinates' decimal digits, not from their doubles.
     """
-    still = (F.col("status") == 5) | (F.col("sog") <= max_speed)
-    pts = (
-        reports.groupBy("mmsi", "event_time")
-        .agg(
-            F.bool_and(F.coalesce(still, F.lit(False))).alias("still"),
-            F.avg("longitude").alias("lon"),
-            F.avg("latitude").alias("lat"),
-            F.count("*").alias("_n"),
-        )
-    )
-    prev = with_previous(pts, "mmsi", "event_time", ["still"], keep_bucket=True)
-    gap = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
-    opens = F.col("still") & (
-        F.col("prev_event_time").isNull() | ~F.col("prev_still") | (gap > max_gap_seconds * 1_000_000)
+    track = with_previous(track_points(reports), "mmsi", "event_time", ["longitude", "latitude"])
+    tenth = lambda c: F.floor(F.col(c).cast("decimal(38,30)") * 10).cast("long")
+    step = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
+    none = F.lit(None).cast("long")
+    here = F.struct(tenth("longitude").alias("cell_x"), tenth("latitude").alias("cell_y"), F.col("mmsi"), F.lit(0).cast("long").alias("micros"))
+    before = F.struct(tenth("prev_longitude").alias("cell_x"), tenth("prev_latitude").alias("cell_y"), none.alias("mmsi"), step.alias("micros"))
+    counted = F.when(step <= max_step_seconds * 1_000_000, F.array(here, before)).otherwise(F.array(here))
+    return track.select(F.inline(counted)).groupBy("cell_x", "cell_y").agg(
+        F.count("mmsi").alias("n_positions"), F.count_distinct("mmsi").alias("n_vessels"), (F.sum("micros") / 3.6e9).alias("vessel_hours")
     )
-    x = prev.withColumn("_s", F.when(opens, F.col("event_time"))).withColumn(
-        "_brk", F.when(~F.col("still"), F.col("event_time"))
-    )
-    x = _running_max_by_slice(x, "mmsi", "_bucket", "event_time", {"_s": "_start", "_brk": "_last_break"})
-    x = x.filter(
-        F.col("still") & F.col("_start").isNotNull() & (F.col("_last_break").isNull() | (F.col("_last_break") < F.col("_start")))
-    ).withColumn("arrival", F.col("_start"))
-    stays = x.groupBy("mmsi", "arrival").agg(
-        F.max("event_time").alias("departure"),
-        F.avg("lon").alias("longitude"),
-        F.avg("lat").alias("latitude"),
-        F.sum("_n").cast("bigint").alias("n_reports"),
+
+
+def station_coverage_gaps(reports: DataFrame) -> DataFrame:
+    """``(station, event_date, n_silent_hours, silent_hours)`` of stations that normally report.
+
+    Log hours are the clock hours (UTC) with a report from any station.  A
+    station normally reports if it has reports in more than half of them; those
+    without one are its silent hours.  The calendar is one list of hours, which
+    grows with the time span alone.
+    """
+    heard = reports.select("station", F.floor(F.unix_seconds("event_time") / 3600).alias("hour")).distinct()
+    calendar = heard.groupBy().agg(F.collect_set("hour").alias("log_hours"))
+    stations = heard.groupBy("station").agg(F.collect_set("hour").alias("hours")).join(calendar)
+    regular = stations.filter(2 * F.size("hours") > F.size("log_hours"))
+    silent = regular.select("station", F.explode(F.array_except("log_hours", "hours")).alias("hour"))
+    day = F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int"))
+    return silent.groupBy("station", day.alias("event_date")).agg(
+        F.count("*").alias("n_silent_hours"), F.array_sort(F.collect_list(F.pmod("hour", F.lit(24)).cast("int"))).alias("silent_hours")
     )
-    dur = F.unix_seconds("departure") - F.unix_seconds("arrival")
-    return stays.filter(dur >= min_stay_seconds)
 
 
 def encounter_cells(validated: DataFrame, decimals: int = 2) -> DataFrame:

@@ -197,6 +197,27 @@ def first_vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent of each category, inferred from the documents they share."""
+    return corpus.category_hierarchy(assignments(spark, data_dir))
+
+
+def corpus_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw lines into clean tables in a new folder and return the term weights."""
+    from driftwood.plans import jobs
+    from driftwood.storage import new_work_dir
+
+    lines = [_lines(spark, data_dir, name) for name in ("topic_lines", "vector_lines", "stem_lines")]
+    return jobs.corpus_clean_load(spark, *lines, new_work_dir(spark, "corpus-load"))["term_weights"]
+
+
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five documents closest to each one by the cosine of their term weights."""
+    from driftwood.operators.neighbours import related_documents
+
+    return related_documents(corpus_clean_load(spark, data_dir))
+
+
 def category_term_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     vec = valid_vector_lines(_lines(spark, data_dir, "vector_lines")).select("doc_id")
     return corpus.category_term_centroids(first_vector_lines(spark, data_dir), vec, assignments(spark, data_dir))

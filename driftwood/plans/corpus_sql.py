@@ -225,3 +225,24 @@ HAVING sum(weight) / any_value(n.n_docs) > 0
 READ_JACCARD_REPORT_SQL = TERM_CATEGORY_JACCARD_SQL
 
 INCREMENTAL_TERM_DOC_COUNTS_SQL = TERM_DOC_COUNTS_SQL
+
+CATEGORY_HIERARCHY_SQL = CORPUS_VIEWS + """
+, sizes AS (SELECT category, count(*) AS n FROM d_cats GROUP BY ALL
+), shared AS (
+  SELECT a.category, b.category AS parent, count(*) AS n_shared
+  FROM d_cats a JOIN d_cats b USING (doc_id) WHERE a.category <> b.category GROUP BY ALL
+)
+SELECT s.category, parent, c.n AS n_docs, n_shared
+FROM shared s JOIN sizes c ON c.category = s.category JOIN sizes p ON p.category = s.parent
+WHERE p.n > c.n AND 100 * n_shared >= 95 * c.n AND c.n >= 5
+QUALIFY row_number() OVER (PARTITION BY s.category ORDER BY p.n, parent) = 1
+"""
+
+CORPUS_CLEAN_LOAD_SQL = CORPUS_VIEWS + r"""
+, first_lines AS (SELECT doc_id, tokens FROM vec QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY file_name, line_no) = 1
+), toks AS (SELECT doc_id, unnest(tokens) AS tok FROM first_lines
+), read AS (SELECT doc_id, split_part(tok, ':', 1) AS term_id, regexp_replace(tok, '^[^:]*:?', '') AS w FROM toks)
+SELECT doc_id, term_id,
+       max(CASE WHEN regexp_full_match(w, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(w AS DOUBLE) ELSE 0 END) AS weight
+FROM read GROUP BY ALL
+"""

@@ -16,7 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.operators import corpus, vessels
+from driftwood.functions.text import first_colon_part
+from driftwood.functions.values import scientific_value
+from driftwood.operators import corpus, harbours, vessels
 from driftwood.operators.positions import rejected_rows, typed_rows, validate_positions
 from driftwood.operators.tracks import merge_latest_positions, vessel_latest_position
 from driftwood.sources.corpus_lines import (
@@ -74,6 +76,36 @@ def topic_jaccard_report_job(
     write_text_report(corpus.jaccard_report_lines(scores).withColumnRenamed("line", "value"), report_dir)
 
 
+def corpus_clean_load(
+    spark: SparkSession, topic_lines: DataFrame, vector_lines: DataFrame, stem_lines: DataFrame, out_dir: str
+) -> dict[str, DataFrame]:
+    """Load the raw lines into three clean tables and a quarantine; return the tables by name.
+
+    ``term_weights`` has one row per document and term.  Of several valid
+    lines of one document only the first by (file, line number) counts, even
+    one without terms.  A term named again on its line keeps the largest weight; a missing or
+    unreadable weight is 0.  ``assignments`` and ``stems`` hold distinct rows.
+    ``quarantine`` has the rejected lines unchanged, with their reason.  All
+    are new folders under ``out_dir``; existing ones are refused.
+    """
+    valid = classify_vector_lines(vector_lines).filter(F.col("status") == VALID)
+    first = valid.groupBy("doc_id").agg(F.min_by("tokens", F.struct("file_name", "line_no")).alias("tokens"))
+    terms = first.select("doc_id", F.explode("tokens").alias("token"))
+    weight = F.coalesce(scientific_value(F.regexp_replace("token", "^[^:]*:?", "")), F.lit(0.0))
+    terms = terms.select("doc_id", first_colon_part("token").alias("term_id"), weight.alias("weight"))
+    tables = {
+        "term_weights": terms.groupBy("doc_id", "term_id").agg(F.max("weight").alias("weight")),
+        "assignments": parse_topic_assignments(topic_lines).distinct(),
+        "stems": parse_stem_dictionary(stem_lines).distinct(),
+        "quarantine": _line_rejects("topic_lines", classify_topic_lines(topic_lines))
+        .unionByName(_line_rejects("vector_lines", classify_vector_lines(vector_lines)))
+        .unionByName(_line_rejects("stem_lines", classify_topic_lines(stem_lines))),
+    }
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    return {name: spark.read.schema(table.schema).parquet(f"{out_dir}/{name}") for name, table in tables.items()}
+
+
 def read_report_lines(spark: SparkSession, report_dir: str) -> DataFrame:
     """The lines of a written report folder as ``line``."""
     return spark.read.text(report_dir).withColumnRenamed("value", "line")
@@ -126,6 +158,24 @@ def position_log_clean_load(spark: SparkSession, ais: DataFrame, out_dir: str) -
     return reports, quarantine
 
 
+def harbour_traffic_job(spark: SparkSession, points: DataFrame, areas: DataFrame, out_dir: str) -> DataFrame:
+    """Write every port call and each harbour's daily traffic; return the traffic.
+
+    Both tables, ``port_calls`` and ``harbour_traffic`` under ``out_dir``, keep
+    each run in a folder of its own, and readers take the latest complete one.
+    So a rerun leaves the same tables, and a stopped run leaves the old ones.
+    ``points`` are those of :func:`driftwood.operators.harbours.vessel_points`.
+    """
+    calls = _new_version(spark, harbours.port_calls(points), f"{out_dir}/port_calls")
+    return _new_version(spark, harbours.harbour_daily_traffic(calls, areas), f"{out_dir}/harbour_traffic")
+
+
+def _new_version(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    version = max(complete_batches(spark, table), default=-1) + 1
+    write_batch(df, table, version)
+    return spark.read.schema(df.schema).parquet(f"{table}/batch_id={version}")
+
+
 MERGE_KEY = ("mmsi", "event_time", "station")
 MERGE_ORDER = ("longitude", "latitude", "sog", "cog", "heading", "status")
 

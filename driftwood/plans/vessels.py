@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.operators import audit, positions, tracks, vessels
+from driftwood.operators import audit, encounters, harbours, positions, tracks, vessels
 from driftwood.plans import jobs
 from driftwood.sources.position_log import POSITION_COLUMNS
 from driftwood.sources.tables import read_table
@@ -22,6 +22,10 @@ def status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "nav_status_codes", ["code", "label", "reserved"])
 
 
+def harbour_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "harbour_areas", ["harbour_id", "name", "longitude", "latitude", "radius_nm"])
+
+
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, validated reports of the log (rejects left out)."""
     return positions.clean_positions(position_log(spark, data_dir))
@@ -184,7 +188,41 @@ def vessel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vessel_port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracks.vessel_port_calls(reports(spark, data_dir))
+    """Stays of vessels at berths inside the harbour areas."""
+    return harbours.port_calls(_vessel_points(spark, data_dir))
+
+
+def _vessel_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return harbours.vessel_points(reports(spark, data_dir), harbour_areas(spark, data_dir))
+
+
+def harbour_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write port calls and daily harbour traffic into new tables and return the traffic."""
+    points = _vessel_points(spark, data_dir)
+    return jobs.harbour_traffic_job(spark, points, harbour_areas(spark, data_dir), new_work_dir(spark, "harbour-traffic"))
+
+
+def vessel_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voyages between port calls; calls and tracks come from one written table of points."""
+    folder = new_work_dir(spark, "vessel-points")
+    points = _vessel_points(spark, data_dir)
+    points.write.parquet(folder)
+    points = spark.read.schema(points.schema).parquet(folder)
+    return harbours.vessel_voyages(points, harbours.port_calls(points))
+
+
+def vessel_close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of moving vessels that came within a nautical mile of each other."""
+    return encounters.vessel_close_encounters(reports(spark, data_dir))
+
+
+def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracks.traffic_density_grid(reports(spark, data_dir))
+
+
+def station_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silent hours of stations, without the clock default 1970-01-01, which is no real day."""
+    return tracks.station_coverage_gaps(reports(spark, data_dir).filter("event_date <> date '1970-01-01'"))
 
 
 def vessel_encounter_components(spark: SparkSession, data_dir: str) -> DataFrame:

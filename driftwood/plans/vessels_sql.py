@@ -316,3 +316,40 @@ VESSEL_SESSIONS_SQL = VALIDATED + """
 SELECT mmsi, min(event_time) AS session_start, max(event_time) AS session_end, sum(n)::BIGINT AS n_reports
 FROM g GROUP BY mmsi, sid
 """
+
+TRAFFIC_DENSITY_GRID_SQL = TRACK_LEGS + """
+, cells AS (
+  SELECT mmsi, floor(CAST(lon::VARCHAR AS DECIMAL(30, 20)) * 10)::BIGINT AS cell_x, floor(CAST(lat::VARCHAR AS DECIMAL(30, 20)) * 10)::BIGINT AS cell_y,
+         epoch_us(lead(event_time) OVER (PARTITION BY mmsi ORDER BY event_time)) - epoch_us(event_time) AS step
+  FROM legs
+)
+SELECT cell_x, cell_y, count(*) AS n_positions, count(DISTINCT mmsi) AS n_vessels,
+       coalesce(sum(step) FILTER (step <= 3600000000), 0) / 3.6e9 AS vessel_hours
+FROM cells GROUP BY ALL
+"""
+
+STATION_COVERAGE_GAPS_SQL = VALIDATED + """
+, heard AS (
+  SELECT DISTINCT station, date_trunc('hour', event_time) AS hour FROM clean WHERE CAST(event_time AS DATE) <> DATE '1970-01-01'
+), hours AS (SELECT DISTINCT hour FROM heard
+), regular AS (SELECT station FROM heard GROUP BY station HAVING 2 * count(*) > (SELECT count(*) FROM hours)
+), silent AS (
+  SELECT station, hour FROM regular CROSS JOIN hours EXCEPT SELECT station, hour FROM heard
+)
+SELECT station, CAST(hour AS DATE) AS event_date, count(*) AS n_silent_hours, list(extract('hour' FROM hour)::INTEGER ORDER BY hour) AS silent_hours
+FROM silent GROUP BY ALL
+"""
+
+VESSEL_CLOSE_ENCOUNTERS_SQL = VALIDATED + """
+, points AS (
+  SELECT DISTINCT mmsi, event_time, epoch_us(event_time) AS t, longitude, latitude FROM clean WHERE sog >= 1
+), pairs AS (
+  SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, a.event_time AS time_a, b.event_time AS time_b,
+         2 * 3440.065 * asin(least(1.0, sqrt(pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+           + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS distance
+  FROM points a JOIN points b ON b.t BETWEEN a.t - 300000000 AND a.t + 300000000 AND a.mmsi < b.mmsi
+)
+SELECT mmsi_a, mmsi_b, count(*) AS n_close, min(distance) AS min_distance_nm,
+       min(least(time_a, time_b)) AS first_time, max(greatest(time_a, time_b)) AS last_time
+FROM pairs WHERE distance <= 1 GROUP BY ALL
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The nine fields of a position report, in the order the analytics expect.
 POSITION_COLUMNS = (
@@ -18,6 +19,31 @@ POSITION_COLUMNS = (
 )
 
 
+def read_position_files(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read CSV files that each list the nine columns in an order of their own.
+
+    Every file's values go to the columns that its own first row names;
+    columns beyond the nine are not supported.  Nothing is trimmed, cast or
+    checked, and empty fields read as NULL.  All files are read together, by
+    position, and joined to their headers: one row per file, found by a scan
+    for rows that name all columns.  A file without such a first row fails the read.
+    """
+    places = [f"field_{i}" for i in range(len(POSITION_COLUMNS))]
+
+    def fields(header: bool) -> DataFrame:
+        options = {"header": header, "escape": '"', "multiLine": multi_line, "enforceSchema": True}
+        rows = spark.read.schema(", ".join(f"{p} string" for p in places)).options(**options).csv(path)
+        return rows.select(F.array(*places).alias("fields"), F.col("_metadata.file_path").alias("file"))
+
+    lines = fields(False).withColumn("line", F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()))
+    named = lines.filter(F.array_sort("fields") == F.array(*map(F.lit, sorted(POSITION_COLUMNS))))
+    headers = named.groupBy("file").agg(F.min_by("fields", "line").alias("names"))
+    rows = fields(True).join(headers, "file", "left")
+    names = F.coalesce("names", F.raise_error(F.concat(F.lit("no header with all columns in "), F.col("file"))).cast("array<string>"))
+    value = lambda name: F.nullif(F.get("fields", F.array_position(names, F.lit(name)).cast("int") - 1), F.lit(""))
+    return rows.select(*(value(c).alias(c) for c in POSITION_COLUMNS))
+
+
 def read_position_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read CSV with a header into the nine position columns, all nullable text.
 

@@ -33,6 +33,8 @@ CASES = [
     ("vector_file_stats", sql.VECTOR_FILE_STATS_SQL),
     ("document_profiles", sql.DOCUMENT_PROFILES_SQL),
     ("category_term_centroids", sql.CATEGORY_TERM_CENTROIDS_SQL),
+    ("category_hierarchy", sql.CATEGORY_HIERARCHY_SQL),
+    ("corpus_clean_load", sql.CORPUS_CLEAN_LOAD_SQL),
 ]
 
 

@@ -38,6 +38,9 @@ CASES = [
     ("implausible_position_jumps", sql.IMPLAUSIBLE_POSITION_JUMPS_SQL),
     ("vessel_status_transitions", sql.VESSEL_STATUS_TRANSITIONS_SQL),
     ("vessel_sessions", sql.VESSEL_SESSIONS_SQL),
+    ("vessel_close_encounters", sql.VESSEL_CLOSE_ENCOUNTERS_SQL),
+    ("traffic_density_grid", sql.TRAFFIC_DENSITY_GRID_SQL),
+    ("station_coverage_gaps", sql.STATION_COVERAGE_GAPS_SQL),
 ]
 
 
