@@ -210,8 +210,11 @@ def explode_array(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every (term row, category row) pair of a document, from the two row sets."""
-    return join_on_document(spark, data_dir).select("doc_id", "term_id", "category")
+    """Every (term, category) pair of a document, from two arrays in one row: a line's terms and the document's categories."""
+    lines = _vector_lines(spark, data_dir).select("doc_id", F.transform("tokens", text.first_colon_part).alias("terms"))
+    held = corpus_plans.assignments(spark, data_dir).groupBy("doc_id").agg(F.collect_list("category").alias("categories"))
+    paired = lines.join(held, "doc_id").select("doc_id", "categories", F.explode("terms").alias("term_id"))
+    return paired.select("doc_id", "term_id", F.explode("categories").alias("category"))
 
 
 def position_key(spark: SparkSession, data_dir: str) -> DataFrame:

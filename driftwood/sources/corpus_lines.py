@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.functions.text import first_colon_part, split_whitespace, token_weight
-from driftwood.sources.files import read_text_lines
 
 BLANK = "blank"
 VALID = "valid"
@@ -101,16 +100,21 @@ def parse_term_vectors(lines: DataFrame, with_weight: bool = False) -> DataFrame
     return v.select(*cols)
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines without file names or numbers, which the parsers do not need: one scan, no shuffle."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
 def read_category_assignments(spark: SparkSession, path: str) -> DataFrame:
     """Parse assignment text files at ``path`` (file or glob)."""
-    return parse_topic_assignments(read_text_lines(spark, path))
+    return parse_topic_assignments(_lines(spark, path))
 
 
 def read_term_vectors(spark: SparkSession, path: str) -> DataFrame:
     """Parse term-vector text files at ``path`` (file or glob such as ``*.dat``)."""
-    return parse_term_vectors(read_text_lines(spark, path))
+    return parse_term_vectors(_lines(spark, path))
 
 
 def read_stem_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """Parse the stem dictionary text file at ``path``."""
-    return parse_stem_dictionary(read_text_lines(spark, path))
+    return parse_stem_dictionary(_lines(spark, path))

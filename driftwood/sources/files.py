@@ -12,11 +12,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Files are split into blocks and read in parallel.  Line numbers are exact
     and 1-based per file without funnelling a file through one task: rows of a
-    block keep their read order in ``monotonically_increasing_id``, a small
+    block keep their read order in ``monotonically_increasing_id``, and a small
     per-block table yields each block's first line number by a running sum
-    over blocks ordered by byte offset, and that table is broadcast back.  It
-    has one row per file block (input bytes / split size: about 800,000 small
-    rows for 100 TB in 128 MB splits), so the lines themselves never shuffle.
+    over blocks ordered by byte offset.  It has one row per file block and is
+    joined back, which shuffles the lines only where Spark finds it too large
+    to broadcast.  Files are scanned twice; the parsers that need no line
+    numbers read them directly instead.
     """
     raw = (
         spark.read.text(path)
