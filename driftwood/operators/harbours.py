@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions.values import event_day, haversine_nm
 from driftwood.operators.common import with_previous
+from driftwood.operators.graph import bipartite_components
 from driftwood.operators.grid import cells_within, home_cell
 from driftwood.operators.tracks import running_max_by_slice
 
@@ -93,13 +94,11 @@ def harbour_daily_traffic(calls: DataFrame, harbours: DataFrame) -> DataFrame:
     return traffic.join(names, "harbour_id").select("harbour_id", "date", "harbour_name", *columns)
 
 
-def vessel_voyages(points: DataFrame, calls: DataFrame) -> DataFrame:
-    """``(mmsi, departure, arrival, from_harbour_id, to_harbour_id, distance_nm, n_positions)``.
+def underway(points: DataFrame, calls: DataFrame) -> DataFrame:
+    """The points after each port call, up to the arrival of the next, with the call's ``departure``.
 
-    A voyage joins two successive calls of a vessel if at least one point
-    between them lies in no harbour area.  ``distance_nm`` adds up the track
-    from departure to arrival; ``n_positions`` counts the points strictly
-    between.  Each point learns the vessel's latest departure and arrival from
+    ``ended`` marks the point of arrival; ``prev_`` columns hold the point
+    before.  Each point learns the vessel's latest departure and arrival from
     running maxima over slices of time, so no vessel is bound to one task.
     """
     ends = F.array(
@@ -107,12 +106,25 @@ def vessel_voyages(points: DataFrame, calls: DataFrame) -> DataFrame:
         F.struct(F.col("departure").alias("event_time"), F.lit(None).cast("timestamp").alias("_arrived"), F.col("departure").alias("_left")),
     )
     marks = calls.select("mmsi", F.inline(ends))
-    marked = points.select("mmsi", "event_time", "longitude", "latitude", "harbour_id").join(marks, ["mmsi", "event_time"], "left")
+    marked = points.join(marks, ["mmsi", "event_time"], "left")
     track = with_previous(marked, "mmsi", "event_time", ["longitude", "latitude"], keep_bucket=True)
     track = running_max_by_slice(track, "mmsi", "_bucket", "event_time", {"_arrived": "arrived", "_left": "departure"})
     ended = F.coalesce(F.col("arrived") == F.col("event_time"), F.lit(False))
     at_sea = (F.col("departure") < F.col("event_time")) & (ended | (F.col("arrived") < F.col("departure")))
-    sailed = track.filter(at_sea).groupBy("mmsi", "departure").agg(
+    return track.filter(at_sea).withColumn("ended", ended).drop("_bucket", "_arrived", "_left", "arrived")
+
+
+def vessel_voyages(points: DataFrame, calls: DataFrame) -> DataFrame:
+    """``(mmsi, departure, arrival, from_harbour_id, to_harbour_id, distance_nm, n_positions)``.
+
+    A voyage joins two successive calls of a vessel if at least one point
+    between them lies in no harbour area.  ``distance_nm`` adds up the track
+    from departure to arrival; ``n_positions`` counts the points strictly
+    between.
+    """
+    sailed = underway(points, calls)
+    ended = F.col("ended")
+    sailed = sailed.groupBy("mmsi", "departure").agg(
         F.max(F.when(ended, F.col("event_time"))).alias("arrival"),
         F.sum(haversine_nm("prev_longitude", "prev_latitude", "longitude", "latitude")).alias("distance_nm"),
         F.count_if(~ended).alias("n_positions"),
@@ -122,3 +134,30 @@ def vessel_voyages(points: DataFrame, calls: DataFrame) -> DataFrame:
     reached = calls.select("mmsi", "arrival", F.col("harbour_id").alias("to_harbour_id"))
     voyages = sailed.filter("arrival is not null and outside > 0").join(left, ["mmsi", "departure"]).join(reached, ["mmsi", "arrival"])
     return voyages.select("mmsi", "departure", "arrival", "from_harbour_id", "to_harbour_id", "distance_nm", "n_positions")
+
+
+def mooring_places(points: DataFrame, max_speed: float = 1.0) -> DataFrame:
+    """``(cell_x, cell_y, n_cells, n_vessels, n_positions, harbour_ids)``: where vessels lie still.
+
+    Counts the :func:`vessel_points` slower than ``max_speed`` knots in cells of
+    0.01 by 0.01 degrees, cut from the coordinates' decimal digits.  Cells with
+    at least two vessels form places where they touch, be it at a corner or
+    across the 180-degree meridian.  A place is named by its smallest cell;
+    ``harbour_ids`` is empty where no harbour area holds any of its points.
+    """
+    hundredth = lambda c: F.floor(F.col(c).cast("decimal(38,30)") * 100).cast("long")
+    cell = F.struct(F.when(F.col("longitude") == 180, -18000).otherwise(hundredth("longitude")).alias("x"), hundredth("latitude").alias("y"))
+    still = points.filter(F.col("sog") < max_speed).groupBy(cell.alias("cell"), "mmsi")
+    still = still.agg(F.count("*").alias("n"), F.collect_set("harbour_id").alias("harbours"))
+    used = still.groupBy("cell").agg(F.min("mmsi").alias("low"), F.max("mmsi").alias("high")).filter("low < high")
+    # Cells touch if they share a corner.
+    east = F.when(F.col("cell.x") == 17999, -18000).otherwise(F.col("cell.x") + 1)
+    corners = F.array(*(F.struct(x.alias("x"), (F.col("cell.y") + up).alias("y")) for x in (F.col("cell.x"), east) for up in (0, 1)))
+    places = bipartite_components(used.select("cell", F.explode(corners).alias("corner")), "cell", "corner")
+    found = still.join(places, "cell").groupBy("component_id").agg(
+        F.count_distinct("cell").alias("n_cells"),
+        F.count_distinct("mmsi").alias("n_vessels"),
+        F.sum("n").alias("n_positions"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("harbours")))).alias("harbour_ids"),
+    )
+    return found.select(F.col("component_id.x").alias("cell_x"), F.col("component_id.y").alias("cell_y"), "n_cells", "n_vessels", "n_positions", "harbour_ids")

@@ -264,6 +264,33 @@ def traffic_density_grid(reports: DataFrame, max_step_seconds: int = 3600) -> Da
     )
 
 
+def fleet_hourly_positions(reports: DataFrame, max_step_seconds: int = 3600) -> DataFrame:
+    """``(mmsi, hour, longitude, latitude)``: where each vessel was at every full hour (UTC).
+
+    The place is that of a position at the full hour itself, or lies on the
+    straight line, in degrees, between the positions before and after, if these
+    are at most ``max_step_seconds`` apart.  The line takes the short way across
+    the 180-degree meridian.  With steps of up to one hour, each position closes
+    at most one full hour, so every row gives one row or none.
+    """
+    track = with_previous(track_points(reports), "mmsi", "event_time", ["longitude", "latitude"])
+    hour = hour_start("event_time")
+    time, before, full = F.unix_micros("event_time"), F.unix_micros("prev_event_time"), F.unix_micros(hour)
+    share = (full - before) / (time - before)
+    east = F.col("longitude") - F.col("prev_longitude")
+    east = F.when(east > 180, east - 360).when(east < -180, east + 360).otherwise(east)
+    longitude = F.col("prev_longitude") + east * share
+    longitude = F.when(longitude > 180, longitude - 360).when(longitude < -180, longitude + 360).otherwise(longitude)
+    latitude = F.col("prev_latitude") + (F.col("latitude") - F.col("prev_latitude")) * share
+    passed = (before < full) & (time - before <= max_step_seconds * 1_000_000)
+    return track.filter((time == full) | passed).select(
+        "mmsi",
+        hour.alias("hour"),
+        F.when(time == full, F.col("longitude")).otherwise(longitude).alias("longitude"),
+        F.when(time == full, F.col("latitude")).otherwise(latitude).alias("latitude"),
+    )
+
+
 def station_coverage_gaps(reports: DataFrame) -> DataFrame:
     """``(station, event_date, n_silent_hours, silent_hours)`` of stations that normally report.
 

@@ -220,6 +220,16 @@ def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.traffic_density_grid(reports(spark, data_dir))
 
 
+def fleet_hourly_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each vessel was at every full hour, without the clock default 1970-01-01."""
+    return tracks.fleet_hourly_positions(reports(spark, data_dir).filter("event_date <> date '1970-01-01'"))
+
+
+def mooring_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where vessels lie still, with the harbours known there."""
+    return harbours.mooring_places(_vessel_points(spark, data_dir))
+
+
 def station_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silent hours of stations, without the clock default 1970-01-01, which is no real day."""
     return tracks.station_coverage_gaps(reports(spark, data_dir).filter("event_date <> date '1970-01-01'"))

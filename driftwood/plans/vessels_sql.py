@@ -328,6 +328,19 @@ SELECT cell_x, cell_y, count(*) AS n_positions, count(DISTINCT mmsi) AS n_vessel
 FROM cells GROUP BY ALL
 """
 
+FLEET_HOURLY_POSITIONS_SQL = TRACK_LEGS + """
+, steps AS (
+  SELECT *, date_trunc('hour', event_time) AS hour, CASE WHEN abs(lon - prev_lon) > 180 THEN lon - prev_lon - 360 * sign(lon - prev_lon) ELSE lon - prev_lon END AS east,
+         (epoch_us(date_trunc('hour', event_time)) - epoch_us(prev_time)) / (epoch_us(event_time) - epoch_us(prev_time)) AS share
+  FROM legs WHERE CAST(event_time AS DATE) <> DATE '1970-01-01'
+)
+SELECT mmsi, hour, lon AS longitude, lat AS latitude FROM steps WHERE hour = event_time
+UNION ALL
+SELECT mmsi, hour, prev_lon + east * share - CASE WHEN abs(prev_lon + east * share) > 180 THEN 360 * sign(prev_lon + east * share) ELSE 0 END,
+       prev_lat + (lat - prev_lat) * share
+FROM steps WHERE prev_time < hour AND hour < event_time AND epoch_us(event_time) - epoch_us(prev_time) <= 3600000000
+"""
+
 STATION_COVERAGE_GAPS_SQL = VALIDATED + """
 , heard AS (
   SELECT DISTINCT station, date_trunc('hour', event_time) AS hour FROM clean WHERE CAST(event_time AS DATE) <> DATE '1970-01-01'

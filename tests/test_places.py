@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from driftwood.operators import encounters, grid, harbours
+from driftwood.operators import encounters, grid, harbours, tracks
 from driftwood.plans import jobs
 
 REPORT = "mmsi long, event_time timestamp, longitude double, latitude double, sog double, status int"
@@ -127,6 +127,35 @@ def test_voyages(places):
     assert (east.arrival, east.from_harbour_id, east.to_harbour_id, east.n_positions) == (at(290), 2, 3, 4)
 
 
+def test_mooring_places_touch_at_corners_and_across_the_meridian(spark, places):
+    berths = [(23.29, 37.5), (23.305, 37.515), (23.3199, 37.5201), (179.995, 0.0), (180.0, -0.005), (50.0, 1.0), (10.0, 50.0)]
+    rows = [(m, at(m), lon, lat, 0.9, 0) for lon, lat in berths for m in (1, 2)]
+    rows = [(m, t + dt.timedelta(hours=n), *rest) for n, (m, t, *rest) in enumerate(rows)]
+    rows += [(3, at(0), 23.285, 37.495, 0.0, 0), (3, at(1), 50.005, 1.0, 1.0, 0), (3, at(2), 50.005, 1.0, None, 0)]  # one vessel, and none that lies still
+    points = harbours.vessel_points(spark.createDataFrame(rows, REPORT), places[1])
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in harbours.mooring_places(points).collect()}
+    assert got == {
+        (2329, 3750): (3, 2, 6, []),
+        (-18000, -1): (2, 2, 4, []),
+        (5000, 100): (1, 2, 2, []),
+        (1000, 5000): (1, 2, 2, [1]),
+    }
+    assert harbours.mooring_places(points.limit(0)).count() == 0
+
+
+def test_full_hours_between_positions(spark):
+    hour = dt.datetime(2024, 1, 1, 22)
+    rows = [(1, hour - dt.timedelta(minutes=15), 179.0, 10.0), (1, hour + dt.timedelta(minutes=15), -179.5, 12.0)]
+    rows += [(1, hour + dt.timedelta(hours=1), 0.0, 0.0), (1, hour + dt.timedelta(hours=2, seconds=1), 5.0, 5.0), (1, hour + dt.timedelta(hours=3), 7.0, 7.0)]
+    reports = spark.createDataFrame(rows, "mmsi long, event_time timestamp, longitude double, latitude double")
+    got = {r.hour: (r.longitude, r.latitude) for r in tracks.fleet_hourly_positions(reports).collect()}
+    assert got == {
+        hour: (pytest.approx(179.75), pytest.approx(11.0)),
+        hour + dt.timedelta(hours=1): (0.0, 0.0),
+        hour + dt.timedelta(hours=3): (7.0, 7.0),
+    }
+
+
 def test_no_reports_and_no_harbours(spark, places):
     none = harbours.vessel_points(spark.createDataFrame([], REPORT), places[1])
     assert harbours.vessel_voyages(none, harbours.port_calls(none)).count() == 0

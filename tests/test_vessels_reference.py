@@ -40,6 +40,7 @@ CASES = [
     ("vessel_sessions", sql.VESSEL_SESSIONS_SQL),
     ("vessel_close_encounters", sql.VESSEL_CLOSE_ENCOUNTERS_SQL),
     ("traffic_density_grid", sql.TRAFFIC_DENSITY_GRID_SQL),
+    ("fleet_hourly_positions", sql.FLEET_HOURLY_POSITIONS_SQL),
     ("station_coverage_gaps", sql.STATION_COVERAGE_GAPS_SQL),
 ]
 
