@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.functions.text import first_colon_part
 from driftwood.functions.values import scientific_value
-from driftwood.operators import corpus, harbours, vessels
+from driftwood.operators import corpus, forecast, harbours, vessels
 from driftwood.operators.positions import rejected_rows, typed_rows, validate_positions
 from driftwood.operators.tracks import merge_latest_positions, vessel_latest_position
 from driftwood.sources.corpus_lines import (
@@ -170,6 +171,28 @@ def harbour_traffic_job(spark: SparkSession, points: DataFrame, areas: DataFrame
     return _new_version(spark, harbours.harbour_daily_traffic(calls, areas), f"{out_dir}/harbour_traffic")
 
 
+def arrival_forecast_job(spark: SparkSession, points: DataFrame, learn_until: str, out_dir: str) -> DataFrame:
+    """Learn from voyages that end before ``learn_until`` (UTC), forecast those that start later.
+
+    Under ``out_dir`` each run adds a version to ``voyage_positions`` and
+    ``arrival_forecasts``, and keeps its model in ``arrival_models``, to be read
+    with :meth:`driftwood.operators.forecast.ArrivalModel.load`.  Returns
+    ``(mmsi, event_time, hours_left, predicted_hours)``; without a voyage to
+    learn from there is no model, and forecasts are NULL.
+    """
+    calls = harbours.port_calls(points)
+    rows = _new_version(spark, forecast.voyage_positions(points, calls, harbours.vessel_voyages(points, calls)), f"{out_dir}/voyage_positions")
+    cut = F.lit(f"{learn_until}Z").cast("timestamp")
+    past, later = rows.filter(F.col("arrival") < cut), rows.filter(F.col("departure") >= cut)
+    if past.isEmpty():
+        forecasts = later.withColumn("predicted_hours", F.lit(None).cast("double"))
+    else:
+        model = forecast.learn_arrivals(past)
+        model.save(f"{out_dir}/arrival_models/{uuid4().hex}")
+        forecasts = model.predict(later)
+    return _new_version(spark, forecasts.select("mmsi", "event_time", "hours_left", "predicted_hours"), f"{out_dir}/arrival_forecasts")
+
+
 def _new_version(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     version = max(complete_batches(spark, table), default=-1) + 1
     write_batch(df, table, version)

@@ -211,6 +211,15 @@ def vessel_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
     return harbours.vessel_voyages(points, harbours.port_calls(points))
 
 
+def arrival_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast arrivals of the log's last week from the voyages before it; keeps model and forecasts."""
+    folder = new_work_dir(spark, "arrival-forecast")
+    points = _vessel_points(spark, data_dir)
+    points.write.parquet(f"{folder}/points")
+    points = spark.read.schema(points.schema).parquet(f"{folder}/points")
+    return jobs.arrival_forecast_job(spark, points, "2026-05-25 00:00:00", folder)
+
+
 def vessel_close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of moving vessels that came within a nautical mile of each other."""
     return encounters.vessel_close_encounters(reports(spark, data_dir))

@@ -1,6 +1,7 @@
 """Approximate, learned and iterative analyses on the real tables: error bounds,
 held-out accuracy and brute-force comparisons."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -153,3 +154,33 @@ def test_questions_same_with_ansi_off(spark, sf001):
             assert _rows(f(vessel_plans.position_log(spark, sf001))) == before[name]
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_arrival_forecasts_beat_the_median(spark, scratch):
+    from driftwood.operators.forecast import ArrivalModel
+    from driftwood.operators.harbours import vessel_points
+    from driftwood.plans import jobs
+
+    # Made-up ferries: each sails out and back to one harbour, in hours of its own.
+    day = dt.datetime(2024, 1, 1)
+    rows = []
+    for mmsi, hours in ((1, 4), (2, 12), (3, 20)):
+        for n in range(20):
+            start = day + dt.timedelta(days=n)
+            rows += [(mmsi, start + dt.timedelta(minutes=m), 10.0, 50.0, 0.0, 5) for m in range(0, 91, 30)]
+            for step in range(1, 4 * hours - 1):
+                away = min(step, 4 * hours - step) * 0.05
+                rows.append((mmsi, start + dt.timedelta(minutes=90 + 15 * step), 10.0 + away, 50.0, 8.0, 0))
+    report = "mmsi long, event_time timestamp, longitude double, latitude double, sog double, status int"
+    areas = spark.createDataFrame([(1, "Port", 10.0, 50.0, 1.0)], "harbour_id long, name string, longitude double, latitude double, radius_nm double")
+    points = vessel_points(spark.createDataFrame(rows, report), areas)
+    got = jobs.arrival_forecast_job(spark, points, "2024-01-15 00:00:00", scratch).toPandas()
+    assert len(got) > 300 and (got.predicted_hours >= 0).all() and not got.duplicated(["mmsi", "event_time"]).any()
+    error = (got.predicted_hours - got.hours_left).abs().mean()
+    assert error < 0.3 * (got.hours_left - got.hours_left.median()).abs().mean()
+    (model,) = os.listdir(f"{scratch}/arrival_models")
+    positions = spark.read.parquet(f"{scratch}/voyage_positions").filter("departure >= '2024-01-15'")
+    again = ArrivalModel.load(spark, f"{scratch}/arrival_models/{model}").predict(positions).toPandas()
+    assert again.predicted_hours.sum() == pytest.approx(got.predicted_hours.sum())
+    unlearned = jobs.arrival_forecast_job(spark, points, "2023-01-01 00:00:00", scratch)
+    assert unlearned.filter("predicted_hours is null").count() == unlearned.count() > 0
