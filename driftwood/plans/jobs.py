@@ -33,7 +33,7 @@ from driftwood.sources.corpus_lines import (
 )
 from driftwood.sources.files import write_csv_overwrite, write_text_report
 from driftwood.sources.position_log import read_position_csv
-from driftwood.storage import checkpoint_root, complete_batches, read_latest_batch, write_batch
+from driftwood.storage import complete_batches, read_latest_batch, subfolders, write_batch
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -211,43 +211,40 @@ def _merge_by_key(rows: DataFrame) -> DataFrame:
     )
 
 
-MERGED_COLUMNS = ("mmsi", "event_time", "station", "event_date", "longitude", "latitude", "sog", "cog", "heading", "status")
+MERGED_SCHEMA = (
+    "mmsi bigint, event_time timestamp, station string, event_date date, longitude double, "
+    "latitude double, sog double, cog double, heading int, status int"
+)
 
 
-def upsert_report_batch(
-    spark: SparkSession, table_path: str, batch: DataFrame, dates: Sequence | None = None
-) -> None:
+def upsert_report_batch(spark: SparkSession, table_dir: str, batch: DataFrame, dates: Sequence | None = None) -> None:
     """Upsert typed reports into a table keyed by (mmsi, event_time, station).
 
-    A key's ``event_date`` follows from its time, so only the batch's date
-    partitions are read, merged (smallest row wins, NULLs last) and rewritten;
-    the merge is checkpointed first so the rewrite never reads what it replaces.
-    Naming the batch's ``dates`` lets the read be pruned to those partitions
-    while planning.  Loading a batch again, or batches in another order, gives
-    the same table.
+    A key's ``event_date`` follows from its time, so only the batch's dates are
+    read and merged (smallest row wins, NULLs last).  Each date gets a new
+    version beside the old ones, and readers take the newest complete one
+    (:func:`read_merged_reports`): a stop halfway loses nothing, and loading a
+    batch again, or batches in another order, gives the same table.  Naming
+    the batch's ``dates`` saves looking for them.
     """
-    checkpoint_root(spark)
-    batch = batch.select(*MERGED_COLUMNS)
-    fresh = dates is not None and not any(
-        _path_exists(spark, f"{table_path}/event_date={d}") for d in dates
-    )
-    if fresh or not _path_exists(spark, table_path):
-        # Nothing stored for these days yet: the batch only merges with itself.
-        merged = _merge_by_key(batch).select(*MERGED_COLUMNS)
-    else:
-        table = spark.read.parquet(table_path)
-        if dates is not None:
-            current = table.filter(F.col("event_date").isin(list(dates)))
-        else:
-            current = table.join(batch.select("event_date").distinct(), "event_date", "left_semi")
-        rows = current.select(*MERGED_COLUMNS).unionByName(batch)
-        merged = _merge_by_key(rows).select(*MERGED_COLUMNS).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(table_path)
-    )
+    batch = batch.select(*MERGE_KEY, "event_date", *MERGE_ORDER)
+    if dates is None:
+        # One value per calendar day: bounded by the time span, not the row count.
+        dates = [r[0] for r in batch.select("event_date").distinct().collect()]
+    for day in dates:
+        folder = f"{table_dir}/event_date={day}"
+        versions = complete_batches(spark, folder)
+        rows = batch.filter(F.col("event_date") == F.lit(day))
+        if versions:
+            rows = rows.unionByName(read_latest_batch(spark, folder, MERGED_SCHEMA))
+        write_batch(_merge_by_key(rows), folder, versions[-1] + 1 if versions else 0)
+
+
+def read_merged_reports(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest complete version of every date of a merged report table."""
+    folders = [f"{table_dir}/{name}" for name in subfolders(spark, table_dir) if name.startswith("event_date=")]
+    newest = [f"{folder}/batch_id={versions[-1]}" for folder in folders if (versions := complete_batches(spark, folder))]
+    return spark.read.schema(MERGED_SCHEMA).parquet(*newest) if newest else spark.createDataFrame([], MERGED_SCHEMA)
 
 
 LATEST_SCHEMA = (
@@ -337,6 +334,7 @@ __all__ = [
     "read_report_lines",
     "topic_jaccard_report_job",
     "upsert_latest_positions",
+    "read_merged_reports",
     "upsert_report_batch",
     "vessel_questions_job",
 ]

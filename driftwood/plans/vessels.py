@@ -137,7 +137,7 @@ def position_log_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in days:
         batch = loaded.filter(F.col("event_date") == F.lit(day))
         jobs.upsert_report_batch(spark, f"{out}/merged", batch, dates=[day])
-    return spark.read.parquet(f"{out}/merged").select(*jobs.MERGED_COLUMNS)
+    return jobs.read_merged_reports(spark, f"{out}/merged")
 
 
 def vessel_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,19 +38,19 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
+def subfolders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders in ``root``, in order; none if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()) if fs.exists(path) else []
+
+
 def complete_batches(spark: SparkSession, root: str) -> list[int]:
     """Ids of the ``batch_id=N`` folders under ``root`` whose write completed, ascending."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [name for name in subfolders(spark, root) if name.startswith("batch_id=")]
+    return sorted(int(name.split("=", 1)[1]) for name in names if fs.exists(path(f"{root}/{name}/_SUCCESS")))
 
 
 def read_all_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:

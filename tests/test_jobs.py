@@ -71,10 +71,14 @@ def test_daily_upserts_any_order_and_repeated(spark, small, scratch):
     for d in reversed(days):
         jobs.upsert_report_batch(spark, b, rows.filter(F.col("event_date") == d))
     jobs.upsert_report_batch(spark, b, rows.filter(F.col("event_date") == days[0]))
-    ta = spark.read.parquet(a).select(*jobs.MERGED_COLUMNS)
-    tb = spark.read.parquet(b).select(*jobs.MERGED_COLUMNS)
+    # A version without its completion marker comes from a stopped run and must be ignored.
+    os.makedirs(os.path.join(b, f"event_date={days[0]}", "batch_id=99"))
+    ta, tb = (jobs.read_merged_reports(spark, t) for t in (a, b))
     assert _sorted(ta) == _sorted(tb)
     assert ta.count() == rows.select("mmsi", "event_time", "station").distinct().count()
+    whole = os.path.join(scratch, "whole")
+    jobs.upsert_report_batch(spark, whole, rows.filter(F.col("event_date").isin(days[:3])))
+    assert _sorted(jobs.read_merged_reports(spark, whole)) == _sorted(ta.filter(F.col("event_date").isin(days[:3])))
 
 
 def test_latest_positions_upsert_adds_counts(spark, small, scratch):
