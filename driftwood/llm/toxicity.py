@@ -120,22 +120,30 @@ def _stems(texts) -> Iterator[set[str]]:
 
 
 def learn_lexicon(
-    sample: DataFrame, least_texts: int = 3, least_share: float = 0.02, least_weight: float = 3.0, most_stems: int = 20_000
+    sample: DataFrame,
+    least_texts: int = 3,
+    least_share: float = 0.02,
+    enough_texts: int = 20,
+    least_weight: float = 3.0,
+    most_stems: int = 20_000,
 ) -> Lexicon:
     """Learn stems, harmless phrases and the threshold from texts with a ``label`` (1: toxic).
 
     A stem's weight is the log ratio of the shares of toxic and of clean texts
-    that hold it.  Stems in fewer than ``least_texts`` toxic texts, in a smaller share of
-    them than ``least_share`` (such as the odd words of a text that was copied)
-    or under ``least_weight`` are left out; ``most_stems`` bounds the lexicon.  Of stems
+    that hold it; copies of a text count once.  Stems in fewer than
+    ``least_texts`` toxic texts, or in a smaller share of them than
+    ``least_share`` (such as the odd words of near copies), are left out, but
+    ``enough_texts`` do for a stem of a rare language, whatever their share.
+    Stems under ``least_weight`` are left out as well; ``most_stems`` bounds the lexicon.  Of stems
     that begin alike, the longest that still covers the same texts is taken.
     With no labelled text of one class the lexicon is empty and all scores 0.
     """
+    sample = sample.dropDuplicates(["text", "label"])
     size = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     if len(size) < 2:
         return Lexicon({})
     weight = F.log((F.col("toxic") + 0.5) / (size[1] + 1)) - F.log((F.col("clean") + 0.5) / (size[0] + 1))
-    least = max(least_texts, least_share * size[1])
+    least = max(least_texts, min(enough_texts, least_share * size[1]))
     counts = _class_counts(sample, _stems).where(F.col("toxic") >= least).withColumn("weight", weight)
     rows = counts.where(F.col("weight") >= least_weight).orderBy(F.desc("toxic"), "term").limit(most_stems).collect()
     texts = {row["term"]: row["toxic"] for row in rows}

@@ -35,6 +35,15 @@ def test_learned_lexicon_finds_unseen_toxic_texts(spark):
     assert toxicity.learn_lexicon(sample.where("label = 0")).weights == {}
 
 
+def test_insults_of_a_rare_language_are_learned_and_words_of_copies_are_not(spark):
+    draw = random.Random(6)
+    rows = [(f"{sentence(draw, 9)} {word} {sentence(draw, 9)}", label) for word, label, n in (("vermin", 1, 1500), ("canalla", 1, 25), ("", 0, 1500)) for _ in range(n)]
+    rows += [(f"{sentence(draw, 9)} vermin zephyr", 1)] * 60
+    weights = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int")).weights
+    learned = lambda word: any(word.startswith(stem) for stem in weights)
+    assert learned("vermin") and learned("canalla") and not learned("zephyr")
+
+
 def test_quality_model_on_unseen_texts(spark):
     draw = random.Random(2)
     make = lambda good: sentence(draw) if good else " ".join(["BUY!!"] * 3 + [sentence(draw, 3).upper()] * 9)
