@@ -3,7 +3,6 @@
 from driftwood.functions.text import (
     WHITESPACE_TOKEN,
     first_colon_part,
-    is_blank,
     split_whitespace,
     token_weight,
 )
@@ -19,7 +18,6 @@ from driftwood.functions.values import (
     is_decimal_text,
     parse_event_time,
     position_key,
-    round_half_away,
     short_double_text,
     to_day,
 )
@@ -35,11 +33,9 @@ __all__ = [
     "guarded_ratio",
     "haversine_nm",
     "hour_start",
-    "is_blank",
     "is_decimal_text",
     "parse_event_time",
     "position_key",
-    "round_half_away",
     "short_double_text",
     "split_whitespace",
     "to_day",

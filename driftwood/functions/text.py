@@ -24,11 +24,6 @@ def split_whitespace(c: Column | str) -> Column:
     return F.regexp_extract_all(_col(c), F.lit(WHITESPACE_TOKEN), 0)
 
 
-def is_blank(c: Column | str) -> Column:
-    """True when the text holds no token at all."""
-    return ~_col(c).rlike(WHITESPACE_TOKEN)
-
-
 def first_colon_part(c: Column | str) -> Column:
     """Text before the first ``:``, or the whole token when it has none."""
     return F.substring_index(_col(c), ":", 1)

@@ -112,11 +112,6 @@ def short_double_text(c: Column | str) -> Column:
     return _col(c).cast("double").cast("string")
 
 
-def round_half_away(c: Column | str, scale: int) -> Column:
-    """Decimal rounding half away from zero (``F.round`` on a decimal value)."""
-    return F.round(_col(c).cast("decimal(38,18)"), scale)
-
-
 def haversine_nm(lon1, lat1, lon2, lat2) -> Column:
     """Great-circle distance in nautical miles on a sphere of radius 3440.065; NULL if a coordinate is."""
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
