@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwood.operators.common import dealt_evenly
 from driftwood.storage import checkpoint_root
 
 
@@ -76,7 +77,8 @@ def status_classifier(train: DataFrame, test: DataFrame, features=("sog", "cog",
     """Fit a random forest for ``status`` on ``train`` and return ``test`` with ``predicted``.
 
     Missing feature values are encoded as -1 plus an indicator, so rows
-    with NULLs still train and predict.
+    with NULLs still train and predict.  Training keeps its rows in memory, hence
+    the even partitions, and reads ``train`` several times: pass a stored table.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
@@ -94,7 +96,8 @@ def status_classifier(train: DataFrame, test: DataFrame, features=("sog", "cog",
     forest = RandomForestClassifier(
         labelCol="label", featuresCol="features", numTrees=20, maxDepth=8, maxBins=64, seed=seed
     )
-    model = Pipeline(stages=[assembler, forest]).fit(encode(train).withColumn("label", F.col("status").cast("double")))
+    rows = dealt_evenly(train.select("status", *features))
+    model = Pipeline(stages=[assembler, forest]).fit(encode(rows).withColumn("label", F.col("status").cast("double")))
     return model.transform(encode(test)).withColumn("predicted", F.col("prediction").cast("int"))
 
 

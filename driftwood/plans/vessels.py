@@ -267,7 +267,11 @@ def vessel_status_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy per true status of a random forest on speed, course and heading."""
     from driftwood.operators.learn import status_classifier
 
+    folder = new_work_dir(spark, "status-classifier")
     rows = reports(spark, data_dir).filter(F.col("status").isNotNull() & F.col("sog").isNotNull())
+    rows = rows.select("mmsi", "status", "sog", "cog", "heading")
+    rows.write.parquet(folder)
+    rows = spark.read.schema(rows.schema).parquet(folder)
     held = F.col("mmsi") % 5 == 0
     scored = status_classifier(rows.filter(~held), rows.filter(held))
     return scored.groupBy("status").agg(

@@ -8,6 +8,15 @@ from driftwood.plans import jobs
 from driftwood.sources.position_log import POSITION_COLUMNS, read_position_files
 
 
+def test_status_training_is_dealt_evenly(spark, monkeypatch):
+    parts, fit = [], Pipeline.fit
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(Pipeline, "fit", lambda self, df: parts.append(df.rdd.getNumPartitions()) or fit(self, df))
+    rows = spark.range(1000).select((F.col("id") % 2 * 5).cast("int").alias("status"), (F.col("id") % 2 * 9.0).alias("sog"), F.lit(1.0).alias("cog"), F.lit(None).cast("int").alias("heading"))
+    got = learn.status_classifier(rows.coalesce(1), rows)
+    assert parts == [10] and got.filter("predicted = status").count() == 1000
+
+
 def test_headers_are_joined_without_a_shuffle_by_file(spark, scratch):
     spark.createDataFrame([("1",) * 9], ", ".join(f"{c} string" for c in POSITION_COLUMNS)).write.option("header", True).csv(f"{scratch}/log")
     plan = read_position_files(spark, f"{scratch}/log")._jdf.queryExecution().executedPlan().toString()
