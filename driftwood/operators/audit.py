@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.functions.values import AIS_NOT_AVAILABLE, decimal_value, is_decimal_text, parse_event_time
+from driftwood.operators.common import dealt_evenly
 from driftwood.sources.corpus_lines import (
     BLANK,
     VALID,
@@ -28,7 +29,7 @@ def duplicate_audit(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 
 def position_log_duplicate_audit(ais: DataFrame) -> DataFrame:
     """Two rows: distinct rows over all nine columns, and distinct (mmsi, station)."""
-    a = duplicate_audit(ais).select(F.lit("all_columns").alias("scope"), "n_rows", "n_distinct")
+    a = duplicate_audit(dealt_evenly(ais, *ais.columns)).select(F.lit("all_columns").alias("scope"), "n_rows", "n_distinct")
     b = duplicate_audit(ais, ["mmsi", "station"]).select(F.lit("mmsi_station").alias("scope"), "n_rows", "n_distinct")
     return a.unionByName(b)
 

@@ -8,6 +8,17 @@ from driftwood.plans import jobs
 from driftwood.sources.position_log import POSITION_COLUMNS, read_position_files
 
 
+def _log(spark, n):
+    return spark.range(n).select(*((F.col("id") % (n // 2)).cast("string").alias(c) for c in POSITION_COLUMNS)).coalesce(1)
+
+
+def test_duplicate_audit_counts_in_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    audited = audit.position_log_duplicate_audit(_log(spark, 1000))
+    assert {tuple(r) for r in audited.collect()} == {("all_columns", 1000, 500), ("mmsi_station", 1000, 500)}
+    assert "REPARTITION_BY_NUM" in audited._jdf.queryExecution().toString()
+
+
 def test_status_training_is_dealt_evenly(spark, monkeypatch):
     parts, fit = [], Pipeline.fit
     monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
