@@ -32,3 +32,12 @@ def test_headers_are_joined_without_a_shuffle_by_file(spark, scratch):
     spark.createDataFrame([("1",) * 9], ", ".join(f"{c} string" for c in POSITION_COLUMNS)).write.option("header", True).csv(f"{scratch}/log")
     plan = read_position_files(spark, f"{scratch}/log")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_incremental_counts_parse_every_line_once(spark, scratch):
+    parsed = spark.sparkContext.accumulator(0)
+    see = F.udf(lambda line: parsed.add(1) or line, "string").asNondeterministic()
+    lines = spark.createDataFrame([(f"{i % 5}.dat", i, f"{i} a:1 b:1") for i in range(20)], "file_name string, line_no long, line string")
+    got = jobs.incremental_term_doc_counts(spark, lines.withColumn("line", see("line")), f"{scratch}/counts")
+    assert {tuple(r) for r in got.collect()} == {("a", 20), ("b", 20)}
+    assert parsed.value == 20
