@@ -12,6 +12,13 @@ def _log(spark, n):
     return spark.range(n).select(*((F.col("id") % (n // 2)).cast("string").alias(c) for c in POSITION_COLUMNS)).coalesce(1)
 
 
+def test_distinct_log_rows_are_found_in_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    kept = positions.dedup_rows(_log(spark, 1000))
+    assert kept.count() == 500
+    assert max(map(len, kept.rdd.glom().collect())) < 150
+
+
 def test_duplicate_audit_counts_in_small_partitions(spark, monkeypatch):
     monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
     audited = audit.position_log_duplicate_audit(_log(spark, 1000))
