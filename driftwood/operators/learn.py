@@ -6,7 +6,8 @@
   only categories sharing a term with a document are scored.
 * :func:`status_classifier`: a Spark ML random forest on speed, course and heading.
 * :func:`spherical_kmeans`: k-means on unit-length sparse term vectors with
-  cosine similarity, each round one join on term plus aggregations.
+  cosine similarity; documents stay where they are and each round sends them
+  the centroids, one row per term.
 """
 
 from __future__ import annotations
@@ -106,36 +107,37 @@ def spherical_kmeans(vectors: DataFrame, k: int = 20, least_gain: float = 1e-6)
 
     Seeds are the ``k`` documents with the smallest hash of their id.  Each
     round assigns every document to the centroid with the largest dot product
-    (joined on shared terms) and recomputes centroids as normalised means,
+    (over shared terms) and recomputes centroids as normalised means,
     until the summed similarity rises by no more than its ``least_gain`` share.
     Returns ``(doc_id, cluster, similarity)``; a document sharing no term with
     any centroid gets cluster -1.
     """
-    spark = vectors.sparkSession
-    checkpoint_root(spark)
-    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("doc_id")))
-    unit = vectors.withColumn("weight", F.col("weight") / norm).filter(F.col("weight") > 0).checkpoint(eager=True)
-    docs = unit.select("doc_id").distinct()
-    seeds = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(k).withColumn(
-        "cluster", F.row_number().over(Window.orderBy(F.xxhash64("doc_id"), "doc_id")) - 1
-    )
-    centroids = unit.join(seeds, "doc_id").select("cluster", "term_id", "weight").checkpoint(eager=True)
+    checkpoint_root(vectors.sparkSession)
+    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm")
+    listed = vectors.groupBy("doc_id").agg(F.collect_list(F.struct("term_id", "weight")).alias("terms"), norm)
+    unit = F.transform("terms", lambda t: F.struct(t["term_id"].alias("term_id"), (t["weight"] / F.col("norm")).alias("weight")))
+    docs = listed.filter("norm > 0").select("doc_id", F.filter(unit, lambda t: t["weight"] > 0).alias("terms"))
+    docs = docs.filter(F.size("terms") > 0).checkpoint(eager=True)
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    seeds = docs.select("doc_id").orderBy(*order).limit(k).withColumn("cluster", F.row_number().over(Window.orderBy(*order)) - 1)
+    centroids = docs.join(F.broadcast(seeds), "doc_id").select("cluster", F.inline("terms"))
     total, before = 0.0, -1.0
     while total > before * (1 + least_gain):
-        dots = unit.join(centroids.withColumnRenamed("weight", "c"), "term_id").groupBy("doc_id", "cluster").agg(
-            F.sum(F.col("weight") * F.col("c")).alias("sim")
+        # One row per term with its weight in every cluster: bounded by the vocabulary, not by the documents.
+        weights = centroids.groupBy("term_id").agg(*(F.sum(F.when(F.col("cluster") == i, F.col("weight"))).alias(f"c{i}") for i in range(k)))
+        dots = docs.select("doc_id", F.inline("terms")).join(F.broadcast(weights), "term_id").groupBy("doc_id").agg(
+            *(F.sum(F.col("weight") * F.col(f"c{i}")).alias(f"c{i}") for i in range(k))
         )
-        assign = dots.groupBy("doc_id").agg(
-            F.max_by("cluster", F.struct("sim", -F.col("cluster"))).alias("cluster"), F.max("sim").alias("similarity")
-        ).checkpoint(eager=True)
+        best = F.array_max(F.array(*(F.when(F.col(f"c{i}").isNotNull(), F.struct(F.col(f"c{i}").alias("sim"), F.lit(-i).alias("cluster"))) for i in range(k))))
+        assign = dots.select("doc_id", best.alias("best")).select("doc_id", (-F.col("best.cluster")).alias("cluster"), F.col("best.sim").alias("similarity"))
+        assign = assign.checkpoint(eager=True)
         total, before = assign.agg(F.coalesce(F.sum("similarity"), F.lit(0.0))).first()[0], total
-        sums = unit.join(assign.select("doc_id", "cluster"), "doc_id").groupBy("cluster", "term_id").agg(
+        sums = docs.join(assign.select("doc_id", "cluster"), "doc_id").select("cluster", F.inline("terms")).groupBy("cluster", "term_id").agg(
             F.sum("weight").alias("weight")
         )
+        sums = sums.checkpoint(eager=True)
         lengths = sums.groupBy("cluster").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
-        centroids = sums.join(lengths, "cluster").select(
-            "cluster", "term_id", (F.col("weight") / F.col("length")).alias("weight")
-        ).checkpoint(eager=True)
-    return docs.join(assign, "doc_id", "left").select(
+        centroids = sums.join(F.broadcast(lengths), "cluster").select("cluster", "term_id", (F.col("weight") / F.col("length")).alias("weight"))
+    return docs.select("doc_id").join(assign, "doc_id", "left").select(
         "doc_id", F.coalesce("cluster", F.lit(-1)).alias("cluster"), F.coalesce("similarity", F.lit(0.0)).alias("similarity")
     )

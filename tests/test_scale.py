@@ -48,3 +48,12 @@ def test_incremental_counts_parse_every_line_once(spark, scratch):
     got = jobs.incremental_term_doc_counts(spark, lines.withColumn("line", see("line")), f"{scratch}/counts")
     assert {tuple(r) for r in got.collect()} == {("a", 20), ("b", 20)}
     assert parsed.value == 20
+
+
+def test_clustering_keeps_one_row_per_document(spark, monkeypatch):
+    rows = [(f"d{i}", f"t{i % 2}{j}", 1.0) for i in range(20) for j in range(10)]
+    vectors, kept = spark.createDataFrame(rows, "doc_id string, term_id string, weight double"), []
+    checkpoint = type(vectors).checkpoint
+    monkeypatch.setattr(type(vectors), "checkpoint", lambda df, **options: kept.append(checkpoint(df, **options)) or kept[-1])
+    assert learn.spherical_kmeans(vectors, k=3).count() == 20
+    assert kept[0].count() == 20
