@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from driftwood.operators import audit, common, learn, positions
+from driftwood.operators import audit, common, learn, neighbours, positions
 from driftwood.plans import jobs
 from driftwood.sources.position_log import POSITION_COLUMNS, read_position_files
 
@@ -57,3 +57,11 @@ def test_clustering_keeps_one_row_per_document(spark, monkeypatch):
     monkeypatch.setattr(type(vectors), "checkpoint", lambda df, **options: kept.append(checkpoint(df, **options)) or kept[-1])
     assert learn.spherical_kmeans(vectors, k=3).count() == 20
     assert kept[0].count() == 20
+
+
+def test_documents_that_share_a_common_term_are_not_all_compared(spark, monkeypatch, scratch):
+    monkeypatch.setattr(neighbours, "new_work_dir", lambda *_: f"{scratch}/related")
+    sizes = {"own": 0.8246, "x": 0.198, "y": 0.198, "z": 0.198}
+    rows = [(f"d{i}", "common", 0.45) for i in range(100)] + [(f"d{i}", f"{t}{i}", w) for i in range(100) for t, w in sizes.items()]
+    related = neighbours.related_documents(spark.createDataFrame(rows, "doc_id string, term_id string, weight double"))
+    assert related.count() == 0 and spark.read.parquet(f"{scratch}/related/candidates").count() == 0
