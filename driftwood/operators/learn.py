@@ -2,8 +2,8 @@
 
 * :func:`train_category_model` / :func:`predict_categories`: multinomial naive
   Bayes over per-term feature values, fitted with two aggregations (value per
-  term and category, total per category) and applied with one join on term;
-  only categories sharing a term with a document are scored.
+  term and category, total per category) and applied with one join on term:
+  documents stay where they are and get the model, one row per term.
 * :func:`status_classifier`: a Spark ML random forest on speed, course and heading.
 * :func:`spherical_kmeans`: k-means on unit-length sparse term vectors with
   cosine similarity; documents stay where they are and each round sends them
@@ -36,7 +36,7 @@ def train_category_model(doc_term_weights: DataFrame, doc_categories: DataFrame,
     vocab = doc_term_weights.select("term_id").distinct().agg(F.count("*")).scalar()
     n_docs = doc_categories.select("doc_id").distinct().agg(F.count("*")).scalar()
     tc = labelled.groupBy("term_id", "category").agg(F.sum("weight").alias("w_tc"))
-    cat_w = tc.groupBy("category").agg(F.sum("w_tc").alias("w_c"))
+    cat_w = labelled.groupBy("category").agg(F.sum("weight").alias("w_c"))
     prior = doc_categories.groupBy("category").agg(F.count("*").alias("n_c"))
     a = F.lit(alpha)
     cats = prior.join(cat_w, "category").select(
@@ -52,23 +52,29 @@ def predict_categories(model: dict, doc_term_weights: DataFrame) -> DataFrame:
     """``(doc_id, predicted, score)``: best category and its posterior share among all categories.
 
     A document without a known term is judged by its length and the
-    categories' sizes.  Categories are few, so they travel as one list.
+    categories' sizes.  Categories are few, so they travel as one list.  Every
+    task gets the gains of all terms, with categories as places in that list:
+    bounded by the vocabulary and the categories, not by the documents.
     """
+    every = model["categories"].agg(F.array_sort(F.collect_list(F.struct("category", "base", "norm"))).alias("every"))
+    places = every.select(F.posexplode("every.category").alias("place", "category"))
+    listed = model["terms"].join(F.broadcast(places), "category").groupBy("term_id").agg(F.collect_list(F.struct("place", "gain")).alias("by"))
+    listed = listed.select("term_id", F.col("by.place").alias("place"), F.col("by.gain").alias("gain"))
     totals = doc_term_weights.groupBy("doc_id").agg(F.sum("weight").alias("w_d"))
     gains = (
-        doc_term_weights.join(model["terms"], "term_id")
-        .groupBy("doc_id", "category")
+        doc_term_weights.join(F.broadcast(listed), "term_id")
+        .select("doc_id", "weight", F.inline(F.arrays_zip("place", "gain")))
+        .groupBy("doc_id", "place")
         .agg(F.sum(F.col("weight") * F.col("gain")).alias("g"))
         .groupBy("doc_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("category", "g"))).alias("gains"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "g"))).alias("gains"))
     )
-    every = model["categories"].agg(F.collect_list(F.struct("category", "base", "norm"))).scalar()
 
-    def scored(c):
-        gain = F.coalesce(F.try_element_at("gains", c["category"]), F.lit(0.0))
+    def scored(c, place):
+        gain = F.coalesce(F.try_element_at("gains", place), F.lit(0.0))
         return F.struct((c["base"] + F.col("w_d") * c["norm"] + gain).alias("s"), c["category"].alias("category"))
 
-    scores = totals.join(gains, "doc_id", "left").withColumn("every", every)
+    scores = totals.join(gains, "doc_id", "left").withColumn("every", every.scalar())
     scores = scores.select("doc_id", F.transform("every", scored).alias("scores")).withColumn("best", F.array_max("scores"))
     total = F.aggregate("scores", F.lit(0.0), lambda sum_, c: sum_ + F.exp(c["s"] - F.col("best.s")))
     return scores.select("doc_id", F.col("best.category").alias("predicted"), (1 / total).alias("score"))

@@ -1,5 +1,7 @@
 """Steps that must not put a growing input into one task, or read it once per part."""
 
+import re
+
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
@@ -65,3 +67,17 @@ def test_documents_that_share_a_common_term_are_not_all_compared(spark, monkeypa
     rows = [(f"d{i}", "common", 0.45) for i in range(100)] + [(f"d{i}", f"{t}{i}", w) for i in range(100) for t, w in sizes.items()]
     related = neighbours.related_documents(spark.createDataFrame(rows, "doc_id string, term_id string, weight double"))
     assert related.count() == 0 and spark.read.parquet(f"{scratch}/related/candidates").count() == 0
+
+
+def _shuffles(df, column):
+    """The columns of every shuffle by ``column`` and others."""
+    return re.findall(rf"hashpartitioning\(({column}#[^)]*), \d+\)", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_category_scores_are_summed_where_the_documents_are(spark):
+    rows = [(f"d{i}", f"t{(i + j) % 9}", 1.0) for i in range(20) for j in range(3)]
+    weights = spark.createDataFrame(rows, "doc_id string, term_id string, weight double").repartition("doc_id")
+    categories = spark.createDataFrame([(f"d{i}", f"c{i % 4}") for i in range(20)], "doc_id string, category string")
+    scored = learn.predict_categories(learn.train_category_model(weights, categories), weights)
+    assert scored.count() == 20
+    assert all("," not in columns for columns in _shuffles(scored, "doc_id"))
