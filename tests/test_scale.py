@@ -5,7 +5,7 @@ import re
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from driftwood.operators import audit, common, learn, neighbours, positions
+from driftwood.operators import audit, common, learn, neighbours, positions, similarity
 from driftwood.plans import jobs
 from driftwood.sources.position_log import POSITION_COLUMNS, read_position_files
 
@@ -81,3 +81,18 @@ def test_category_scores_are_summed_where_the_documents_are(spark):
     scored = learn.predict_categories(learn.train_category_model(weights, categories), weights)
     assert scored.count() == 20
     assert all("," not in columns for columns in _shuffles(scored, "doc_id"))
+
+
+def test_only_alike_sets_become_candidates(spark, monkeypatch):
+    # All sets of a group share their two rarest terms, but only the last two sets are alike.
+    sets = {f"d{i}": {f"rare{i % 5}", f"scarce{i % 5}"} | {f"t{(7 * i + j * j) % 40}" for j in range(30)} for i in range(50)}
+    sets["x"] = {f"t{j}" for j in range(40)}
+    sets["y"] = sets["x"] | {"rare0"}
+    kept, keep = {}, similarity._kept
+    monkeypatch.setattr(similarity, "_kept", lambda df, folder: kept.setdefault(folder.rsplit("/", 1)[1], keep(df, folder)))
+    rows = [(d, t) for d, terms in sets.items() for t in terms]
+    got = similarity.similar_sets(spark.createDataFrame(rows, "doc_id string, term_id string")).collect()
+    alike = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.95 * len(sets[a] | sets[b])}
+    assert {(r.doc_a, r.doc_b) for r in got} == alike and ("x", "y") in alike
+    assert kept["documents"].count() == len(sets)
+    assert kept["candidates"].count() <= len(alike) + 5
