@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.functions.values import haversine_nm
-from driftwood.operators.harbours import underway
 
 FEATURES = ("hours_out", "usual_hours", "usual_left", "distance_nm", "homing_knots", "sog")
 
@@ -24,16 +23,16 @@ def _hours(start: str, end: str):
     return (F.unix_micros(end) - F.unix_micros(start)) / 3.6e9
 
 
-def voyage_positions(points: DataFrame, calls: DataFrame, voyages: DataFrame) -> DataFrame:
+def voyage_positions(sailed: DataFrame, calls: DataFrame, voyages: DataFrame) -> DataFrame:
     """One row per point strictly between departure and arrival, with its true ``hours_left``.
 
-    Adds ``departure`` and ``arrival``, the time since departure
+    ``sailed`` holds the points of :func:`driftwood.operators.harbours.underway`.  Adds ``departure`` and ``arrival``, the time since departure
     (``hours_out``), the distance from the berth left behind (``distance_nm``)
     and the speed towards it since the point before (``homing_knots``).
     """
     berths = calls.select("mmsi", "departure", F.col("longitude").alias("berth_longitude"), F.col("latitude").alias("berth_latitude"))
     ends = voyages.select("mmsi", "departure", "arrival").join(berths, ["mmsi", "departure"])
-    rows = underway(points, calls).filter("not ended").join(ends, ["mmsi", "departure"])
+    rows = sailed.filter("not ended").join(ends, ["mmsi", "departure"])
     away = haversine_nm("longitude", "latitude", "berth_longitude", "berth_latitude")
     before = haversine_nm("prev_longitude", "prev_latitude", "berth_longitude", "berth_latitude")
     return rows.select(

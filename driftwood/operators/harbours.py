@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.functions.values import event_day, haversine_nm
-from driftwood.operators.common import with_previous
+from driftwood.operators.common import time_bucket, with_previous
 from driftwood.operators.graph import bipartite_components
 from driftwood.operators.grid import cells_within, home_cell
 from driftwood.operators.tracks import running_max_by_slice
@@ -47,7 +47,7 @@ def port_calls(
     ``min_stay_seconds`` are left out.  The position is the mean over the call.
     """
     still = F.coalesce((F.col("status") == 5) | (F.col("sog") <= max_speed), F.lit(False))
-    berth = points.withColumn("berth", F.when(still, F.col("harbour_id")))
+    berth = points.select("mmsi", "event_time", "longitude", "latitude", F.when(still, F.col("harbour_id")).alias("berth"))
     seen = with_previous(berth, "mmsi", "event_time", ["berth"], keep_bucket=True)
     gap = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
     goes_on = (F.col("prev_berth") == F.col("berth")) & (gap <= max_gap_seconds * 1_000_000)
@@ -99,15 +99,14 @@ def underway(points: DataFrame, calls: DataFrame) -> DataFrame:
 
     ``ended`` marks the point of arrival; ``prev_`` columns hold the point
     before.  Each point learns the vessel's latest departure and arrival from
-    running maxima over slices of time, so no vessel is bound to one task.
+    running maxima over slices of time, so no vessel is bound to one task.  Calls
+    are joined by slice as well, so the points are shuffled once.
     """
-    ends = F.array(
-        F.struct(F.col("arrival").alias("event_time"), F.col("arrival").alias("_arrived"), F.lit(None).cast("timestamp").alias("_left")),
-        F.struct(F.col("departure").alias("event_time"), F.lit(None).cast("timestamp").alias("_arrived"), F.col("departure").alias("_left")),
-    )
-    marks = calls.select("mmsi", F.inline(ends))
-    marked = points.join(marks, ["mmsi", "event_time"], "left")
-    track = with_previous(marked, "mmsi", "event_time", ["longitude", "latitude"], keep_bucket=True)
+    track = with_previous(points, "mmsi", "event_time", ["longitude", "latitude"], keep_bucket=True)
+    for end, mark in (("arrival", "_arrived"), ("departure", "_left")):
+        times = calls.groupBy("mmsi", time_bucket(end).alias("_bucket")).agg(F.collect_list(end).alias("_times"))
+        here = F.when(F.array_contains("_times", F.col("event_time")), F.col("event_time"))
+        track = track.join(times, ["mmsi", "_bucket"], "left").withColumn(mark, here).drop("_times")
     track = running_max_by_slice(track, "mmsi", "_bucket", "event_time", {"_arrived": "arrived", "_left": "departure"})
     ended = F.coalesce(F.col("arrived") == F.col("event_time"), F.lit(False))
     at_sea = (F.col("departure") < F.col("event_time")) & (ended | (F.col("arrived") < F.col("departure")))
@@ -115,14 +114,18 @@ def underway(points: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def vessel_voyages(points: DataFrame, calls: DataFrame) -> DataFrame:
-    """``(mmsi, departure, arrival, from_harbour_id, to_harbour_id, distance_nm, n_positions)``.
+    """The :func:`voyages_between` port calls of vessels at these points."""
+    return voyages_between(underway(points, calls), calls)
+
+
+def voyages_between(sailed: DataFrame, calls: DataFrame) -> DataFrame:
+    """``(mmsi, departure, arrival, from_harbour_id, to_harbour_id, distance_nm, n_positions)`` over :func:`underway`.
 
     A voyage joins two successive calls of a vessel if at least one point
     between them lies in no harbour area.  ``distance_nm`` adds up the track
     from departure to arrival; ``n_positions`` counts the points strictly
     between.
     """
-    sailed = underway(points, calls)
     ended = F.col("ended")
     sailed = sailed.groupBy("mmsi", "departure").agg(
         F.max(F.when(ended, F.col("event_time"))).alias("arrival"),

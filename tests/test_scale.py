@@ -5,7 +5,7 @@ import re
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from driftwood.operators import audit, common, learn, neighbours, positions, similarity
+from driftwood.operators import audit, common, harbours, learn, neighbours, positions, similarity
 from driftwood.plans import jobs
 from driftwood.sources.position_log import POSITION_COLUMNS, read_position_files
 
@@ -96,3 +96,11 @@ def test_only_alike_sets_become_candidates(spark, monkeypatch):
     assert {(r.doc_a, r.doc_b) for r in got} == alike and ("x", "y") in alike
     assert kept["documents"].count() == len(sets)
     assert kept["candidates"].count() <= len(alike) + 5
+
+
+def test_points_under_way_are_not_shuffled_by_time(spark):
+    points = spark.sql("SELECT 1L AS mmsi, timestamp_seconds(id * 600) AS event_time, 1D AS longitude, 2D AS latitude FROM range(60)")
+    calls = spark.sql("SELECT 1L AS mmsi, timestamp_seconds(a) AS arrival, timestamp_seconds(a + 3000) AS departure FROM VALUES (0), (30000) AS t(a)")
+    sailed = harbours.underway(points, calls)
+    assert sailed.count() == 49 and sailed.filter("ended").count() == 1
+    assert not any("event_time" in columns for columns in _shuffles(sailed, "mmsi"))
