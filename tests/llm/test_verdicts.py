@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+import pandas as pd
 from pyspark.sql import functions as F
 
 from driftwood.llm import html_text, quality_model, quality_rules, toxicity
@@ -44,6 +45,21 @@ def test_insults_of_a_rare_language_are_learned_and_words_of_copies_are_not(spar
     assert learned("vermin") and learned("canalla") and not learned("zephyr")
 
 
+def test_lexicon_counts_leave_a_task_in_small_tables(spark, monkeypatch):
+    draw, tables = random.Random(3), []
+    sample = spark.createDataFrame([(sentence(draw), i % 2) for i in range(60)], "text string, label int")
+
+    def in_one_task(df, count, schema):
+        tables.extend(count(iter([df.toPandas()])))
+        return spark.createDataFrame(pd.concat(tables), schema)
+
+    whole = {tuple(r) for r in toxicity._class_counts(sample, toxicity._stems).collect()}
+    monkeypatch.setattr(toxicity, "TERMS_HELD", 50)
+    monkeypatch.setattr(type(sample), "mapInPandas", in_one_task)
+    assert {tuple(r) for r in toxicity._class_counts(sample, toxicity._stems).collect()} == whole
+    assert len(tables) > 2 and max(map(len, tables)) < 200
+
+
 def test_quality_model_on_unseen_texts(spark):
     draw = random.Random(2)
     make = lambda good: sentence(draw) if good else " ".join(["BUY!!"] * 3 + [sentence(draw, 3).upper()] * 9)
