@@ -25,10 +25,10 @@ from driftwood.llm.repeated_text import join_split, left_over, repeated_spans
 CODE = 8
 
 
-def word_codes(text: str) -> str:
+def word_codes(text: str) -> bytes:
     """The codes of all words of a text in a row."""
     digests = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, text.split())), np.uint8)
-    return b64encode(digests.reshape(-1, 8)[:, : CODE * 6 // 8].tobytes()).decode()
+    return b64encode(digests.reshape(-1, 8)[:, : CODE * 6 // 8].tobytes())
 
 
 def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -56,13 +56,8 @@ def remove_passages(docs: DataFrame, words: int = 51, length: int = 400, text: s
     names = text_names(whole)
     texts = docs.select(*names, whole.alias("text"))
 
-    @F.pandas_udf("string")
-    def coded(texts: pd.Series) -> pd.Series:
-        return texts.map(word_codes)
-
-    @F.pandas_udf("boolean")
-    def wordless(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: has_wordless_stretch(t, words, length)).astype(bool)
+    def wordless(text: str) -> bytes:
+        return text.encode() if has_wordless_stretch(text, words, length) else b""
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
@@ -79,8 +74,8 @@ def remove_passages(docs: DataFrame, words: int = 51, length: int = 400, text: s
             rows.append(left_over(value.encode(), a, b)[0].decode("utf-8", "ignore"))
         return pd.Series(rows, dtype=object)
 
-    by_word = repeated_spans(texts.withColumn("text", coded("text")), CODE * words)
-    by_byte = repeated_spans(texts.where(wordless("text")), length)
+    by_word = repeated_spans(texts, CODE * words, word_codes)
+    by_byte = repeated_spans(texts, length, wordless)
     by_word = by_word.withColumnsRenamed({"starts": "first_codes", "ends": "last_codes"})
     spans = by_byte.join(by_word, ["text_a", "text_b"], "full")
     rest = join_split(docs.select(F.struct("*").alias("row"), *names), spans, ["text_a", "text_b"], "left")

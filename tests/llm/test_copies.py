@@ -91,3 +91,16 @@ def test_passages_of_over_50_words_go_however_short(spark):
         0: f"{own[0]}  {own[1]}", 1: f"{own[2]}é\u00a0 {own[3]}", 2: texts[2], 3: texts[3],
         4: "sixtwo", 5: "fourone", 6: "", 7: None,
     }
+
+
+def test_passages_need_one_python_worker_a_task(spark, monkeypatch):
+    searched = []
+
+    def spans(texts, *options):
+        searched.append(texts._jdf.queryExecution().toString())
+        return repeated_text.repeated_spans(texts, *options)
+
+    monkeypatch.setattr(repeated_passages, "repeated_spans", spans)
+    docs = spark.createDataFrame([(0, "one two"), (1, None)], "doc_id long, text string")
+    assert repeated_passages.remove_passages(docs).count() == 2
+    assert len(searched) == 2 and not any("Python" in plan for plan in searched)

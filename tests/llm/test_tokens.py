@@ -1,6 +1,7 @@
 """Encoding, token counts and packing against the tokenizer library and plain rules."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -98,3 +99,13 @@ def test_white_space_runs_equal_the_library(library, monkeypatch):
     coder = bpe.library_coder(open(tokenizer_file(), encoding="utf-8").read())
     for text in ("a" + " " * 9 + "b", " \n" * 9 + "b<|endoftext|>" + " " * 8 + "<|endoftext|>x", "a\t\t\t\t\t\t1" + " " * 5 + "!", " " * 7):
         assert coder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_the_library_coder_keeps_no_label_tree():
+    text = open(tokenizer_file(), encoding="utf-8").read()
+    tracemalloc.start()
+    try:
+        bpe.LibraryCoder(text)
+        assert tracemalloc.get_traced_memory()[1] < 55e6
+    finally:
+        tracemalloc.stop()
